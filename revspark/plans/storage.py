@@ -18,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 # Tables built in this process: (application id, purpose, inputs) -> path.
 _BUILT: dict[tuple, str] = {}
 
