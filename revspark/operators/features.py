@@ -11,12 +11,13 @@ from revspark.functions.columns import (
     UNKNOWN_STORE,
     price_band,
     rating_band,
+    with_placeholder,
 )
-from revspark.functions.columns import with_placeholder
 from revspark.functions.time import review_time
 from revspark.operators import cleaning
 from revspark.operators.limits import capped_price, price_bounds
-from revspark.schemas import PRODUCT_FEATURE_COLUMNS, REVIEW_FEATURE_COLUMNS
+from revspark.operators.joins import join_splitting_hot_keys
+from revspark.schemas import FEATURE_COLUMNS, PRODUCT_FEATURE_COLUMNS, REVIEW_FEATURE_COLUMNS
 
 
 def review_features(reviews: DataFrame, vote_limit: DataFrame) -> DataFrame:
@@ -74,8 +75,9 @@ def product_features(product_lines: DataFrame, limit: DataFrame) -> DataFrame:
     return out.select(*PRODUCT_FEATURE_COLUMNS)
 
 
-def feature_rows(review_side: DataFrame, product_side: DataFrame) -> DataFrame:
-    """The 21-column feature table: inner join on parent_asin."""
-    from revspark.schemas import FEATURE_COLUMNS
-
-    return review_side.join(product_side, "parent_asin", "inner").select(*FEATURE_COLUMNS)
+def feature_rows(review_side: DataFrame, product_side: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """The 21-column feature table: inner join on parent_asin, with the
+    products in ``hot`` (see ``operators.joins``) joined by broadcast."""
+    if hot is None:
+        return review_side.join(product_side, "parent_asin", "inner").select(*FEATURE_COLUMNS)
+    return join_splitting_hot_keys(review_side, product_side, "parent_asin", hot).select(*FEATURE_COLUMNS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revspark.operators import cleaning
+from revspark.operators import cleaning, joins
 from revspark.operators import reports as R
 from revspark.plans import inputs
 from revspark.plans.storage import built_table, new_table_path
@@ -22,21 +22,25 @@ from revspark.sources.writers import write_table
 ANALYTICS_VIEW = "reviews_joined"
 
 
-def analytics_rows(reviews: DataFrame, product_lines: DataFrame) -> DataFrame:
+def analytics_rows(
+    reviews: DataFrame, product_lines: DataFrame, hot_threshold: int = joins.HOT_THRESHOLD
+) -> DataFrame:
     """Clean reviews joined to clean products on exact parent_asin ('' included).
 
     Both sides are deduplicated first, so the many-to-one join cannot fan out.
-    The product side is small next to the reviews; adaptive execution turns the
-    join into a broadcast when the deduplicated products measure under the
-    broadcast threshold at run time, and otherwise splits the partition of a hot
-    product in the sort-merge join.
+    Products with at least ``hot_threshold`` raw reviews join through a
+    broadcast of their (bounded) product rows; the rest through a shuffle join,
+    which adaptive execution may still turn into a broadcast when the products
+    measure small at run time.
     """
     clean = cleaning.clean_reviews(reviews)
     products = cleaning.product_dimension(product_lines)
-    return clean.join(products, "parent_asin", "inner").select(*ANALYTICS_COLUMNS)
+    hot = joins.hot_keys(reviews, "parent_asin", hot_threshold)
+    return joins.join_splitting_hot_keys(clean, products, "parent_asin", hot).select(*ANALYTICS_COLUMNS)
 
 
-def _inputs_key(data_dir: str) -> tuple:
+def inputs_key(data_dir: str) -> tuple:
+    """Identity of the raw inputs a stored table was built from."""
     return (inputs.table_path(data_dir, "reviews"), inputs.table_path(data_dir, "product_lines"))
 
 
@@ -47,7 +51,7 @@ def analytics_table(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = analytics_rows(inputs.reviews(spark, data_dir), inputs.product_lines(spark, data_dir))
         write_table(rows, path)
 
-    return built_table(spark, "analytics", _inputs_key(data_dir), build)
+    return built_table(spark, "analytics", inputs_key(data_dir), build)
 
 
 def clean_reviews_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,9 @@ def combine_category_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_table_path(spark, "combined-reviews")
     combined = combine(inputs.reviews(spark, data_dir), inputs.category_files(spark, data_dir))
     write_table(combined, path, partition_by=["source_category"])
-    stored = spark.read.parquet(path)
-    return stored.select(*[c for c in combined.columns])
+    # Read back with the written schema, so partition values stay strings.
+    stored = spark.read.schema(combined.schema).parquet(path)
+    return stored.select(*combined.columns)
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

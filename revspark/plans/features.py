@@ -11,24 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revspark.operators import cleaning
 from revspark.operators import features as FT
+from revspark.operators import joins
 from revspark.operators import limits
 from revspark.operators import profiling
 from revspark.operators import reports as R
 from revspark.plans import inputs
-from revspark.plans.analytics import _inputs_key
+from revspark.plans.analytics import inputs_key
 from revspark.plans.storage import built_table
+from revspark.schemas import REVIEW_KEY
 from revspark.sources.writers import write_table
 
 
-def _reviews_key(data_dir: str) -> tuple:
-    return (inputs.table_path(data_dir, "reviews"),)
-
-
-def _lines_key(data_dir: str) -> tuple:
-    return (inputs.table_path(data_dir, "product_lines"),)
-
-
 def helpful_vote_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.helpful_vote_limit(inputs.reviews(spark, data_dir))
 
@@ -49,7 +44,7 @@ def helpful_vote_limit_by_category(spark: SparkSession, data_dir: str) -> DataFr
     return limits.helpful_vote_limit_by_category(inputs.reviews(spark, data_dir))
 
 
-def _fitted_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def fitted_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both caps in one stored row, fitted once per application."""
 
     def build(path: str) -> None:
@@ -57,26 +52,28 @@ def _fitted_limits(spark: SparkSession, data_dir: str) -> DataFrame:
         price = limits.price_limit(inputs.product_lines(spark, data_dir))
         write_table(vote.crossJoin(price), path)
 
-    return built_table(spark, "limits", _inputs_key(data_dir), build)
+    return built_table(spark, "limits", inputs_key(data_dir), build)
 
 
 def product_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     def build(path: str) -> None:
-        limit = _fitted_limits(spark, data_dir).select("price_limit")
+        limit = fitted_limits(spark, data_dir).select("price_limit")
         write_table(FT.product_features(inputs.product_lines(spark, data_dir), limit), path)
 
-    return built_table(spark, "product-features", _inputs_key(data_dir), build)
+    return built_table(spark, "product-features", inputs_key(data_dir), build)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table of ``data_dir``, built on first use."""
 
     def build(path: str) -> None:
-        vote_limit = _fitted_limits(spark, data_dir).select("helpful_vote_limit")
-        review_side = FT.review_features(inputs.reviews(spark, data_dir), vote_limit)
-        write_table(FT.feature_rows(review_side, product_feature_table(spark, data_dir)), path)
+        vote_limit = fitted_limits(spark, data_dir).select("helpful_vote_limit")
+        reviews = inputs.reviews(spark, data_dir)
+        review_side = FT.review_features(reviews, vote_limit)
+        hot = joins.hot_keys(reviews, "parent_asin")
+        write_table(FT.feature_rows(review_side, product_feature_table(spark, data_dir), hot), path)
 
-    return built_table(spark, "features", _inputs_key(data_dir), build)
+    return built_table(spark, "features", inputs_key(data_dir), build)
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +81,7 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    vote_limit = _fitted_limits(spark, data_dir).select("helpful_vote_limit")
+    vote_limit = fitted_limits(spark, data_dir).select("helpful_vote_limit")
     return FT.review_features(inputs.reviews(spark, data_dir), vote_limit)
 
 
@@ -101,8 +98,6 @@ def price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reviews, clean products and joined feature rows."""
-    from revspark.operators import cleaning
-
     clean = profiling.count_rows(cleaning.clean_reviews(inputs.reviews(spark, data_dir)), "clean_reviews")
     products = profiling.count_rows(product_feature_table(spark, data_dir), "clean_products")
     joined = profiling.count_rows(feature_table(spark, data_dir), "joined_rows")
@@ -179,12 +174,9 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Every figure comes from one aggregate per table: the raw reviews, the clean
     reviews (keyed counts), the clean products and the feature table.
     """
-    from revspark.operators import cleaning
-    from revspark.schemas import REVIEW_KEY
-
     features = feature_table(spark, data_dir)
     products = product_feature_table(spark, data_dir)
-    fitted = _fitted_limits(spark, data_dir)
+    fitted = fitted_limits(spark, data_dir)
     raw = inputs.reviews(spark, data_dir).agg(F.count(F.lit(1)).alias("raw_reviews"))
     # Keys are checked on the raw millisecond time: two reviews in the same
     # second are different reviews.

@@ -94,7 +94,7 @@ def test_feature_table_laws(spark, odd):
     from pyspark.sql import functions as F
 
     features = FE.feature_table(spark, odd)
-    limits = FE._fitted_limits(spark, odd).collect()[0]
+    limits = FE.fitted_limits(spark, odd).collect()[0]
     stats = features.agg(
         F.max("helpful_vote_capped").alias("vmax"),
         F.max("price_capped").alias("pmax"),
