@@ -87,9 +87,11 @@ def merge_reviews(spark: SparkSession, batch: DataFrame, table_path: str) -> lis
     return merge_best(spark, review_updates(batch), table_path, REVIEW_KEY, cleaning.review_survivor_order())
 
 
-def clean_reviews_of(table: DataFrame) -> DataFrame:
-    """The clean-review columns of the stored review table."""
+def clean_reviews_of(table: DataFrame, with_period: bool = False) -> DataFrame:
+    """The clean-review columns of the stored review table (and its review
+    period, when asked)."""
     return table.select(
+        *(["review_period"] if with_period else []),
         "parent_asin",
         "user_id",
         "rating",
@@ -117,7 +119,7 @@ def start_review_stream(
     called with (spark, table_path, batch_id, touched partitions) once the
     batch is merged, to refresh reports derived from the table.
     """
-    if not _exists(spark, table_path):
+    if not exists(spark, table_path):
         create_review_table(spark, table_path)
     reader = spark.readStream.schema(REVIEW_SCHEMA)
     if max_files_per_trigger:
@@ -168,7 +170,7 @@ def start_product_stream(
 ) -> StreamingQuery:
     """Stream raw metadata text files (one JSON object per line) landing in
     ``landing_dir`` into the product table, upserting each product."""
-    if not _exists(spark, table_path):
+    if not exists(spark, table_path):
         create_product_table(spark, table_path)
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
@@ -202,7 +204,7 @@ def product_table(spark: SparkSession, table_path: str) -> DataFrame:
     return product_dimension_of(read_keyed_table(spark, table_path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

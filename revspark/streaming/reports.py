@@ -6,9 +6,10 @@ fixed clean product table. Because the table holds one survivor per review
 key, a re-crawl that changes votes replaces its earlier copy instead of adding
 to it, and a late row counts whenever it arrives.
 
-Whole reports (top products, stores, rating distribution) are rewritten into a
-new folder per batch (``<report_root>/batch=<id>``); the latest complete
-folder is the current report. The daily activity table is refreshed only for
+Whole reports (top products, stores, rating distribution) are kept as partial
+sums per review period, refreshed only for the periods a batch touched, and
+finished into a new folder per batch (``<report_root>/batch=<id>``); the
+latest complete folder is the current report. The daily activity table is refreshed only for
 the review periods the batch touched, since both tables are partitioned by
 review period.
 """
@@ -16,12 +17,12 @@ review period.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revspark.operators import reports as R
 from revspark.schemas import ANALYTICS_COLUMNS
 from revspark.streaming import ingest
 from revspark.streaming.merge import read_keyed_table
@@ -35,13 +36,64 @@ def analytics_of(spark: SparkSession, table_path: str, products: DataFrame) -> D
     return clean.join(products, "parent_asin", "inner").select(*ANALYTICS_COLUMNS)
 
 
-def store_totals(analytics: DataFrame) -> DataFrame:
-    """Every store: review count, unrounded average rating and helpful votes."""
-    return analytics.groupBy("store").agg(
+@dataclass(frozen=True)
+class StreamingReport:
+    """A report kept from per-period partial sums.
+
+    ``keys`` are the group columns of the analytics rows; the partial table
+    holds, per review period and group, the review count and the sums of
+    rating and helpful votes. ``finish`` turns the groups' totals
+    (``review_count``, ``rating_sum``, ``helpful_votes``) into the report.
+    """
+
+    keys: tuple[str, ...]
+    finish: Callable[[DataFrame], DataFrame]
+
+
+def _partials(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return rows.groupBy("review_period", *keys).agg(
         F.count(F.lit(1)).alias("review_count"),
-        F.avg("rating").alias("average_rating"),
-        F.sum("helpful_vote").alias("total_helpful_votes"),
+        F.sum("rating").alias("rating_sum"),
+        F.sum("helpful_vote").alias("helpful_votes"),
+    )
+
+
+def _totals(partials: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return partials.groupBy(*keys).agg(
+        F.sum("review_count").alias("review_count"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.sum("helpful_votes").alias("helpful_votes"),
+    )
+
+
+def _finish_top_products(totals: DataFrame, min_reviews: int = 50, n: int = 20) -> DataFrame:
+    out = totals.where(F.col("review_count") >= min_reviews).select(
+        "parent_asin",
+        "product_title",
+        "store",
+        "review_count",
+        F.round(F.col("rating_sum") / F.col("review_count"), 2).alias("average_review_rating"),
     )
+    return out.orderBy(F.col("review_count").desc(), F.col("parent_asin").asc_nulls_last()).limit(n)
+
+
+def _finish_store_totals(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        "store",
+        "review_count",
+        (F.col("rating_sum") / F.col("review_count")).alias("average_rating"),
+        F.col("helpful_votes").alias("total_helpful_votes"),
+    )
+
+
+def _finish_rating_distribution(totals: DataFrame) -> DataFrame:
+    return totals.select("rating", "review_count").orderBy("rating")
+
+
+# The reports kept current by a stream, by name.
+TOP_PRODUCTS = StreamingReport(("parent_asin", "product_title", "store"), _finish_top_products)
+STORE_TOTALS = StreamingReport(("store",), _finish_store_totals)
+RATING_DISTRIBUTION = StreamingReport(("rating",), _finish_rating_distribution)
 
 
 def start_report_stream(
@@ -51,14 +103,42 @@ def start_report_stream(
     table_path: str,
     report_root: str,
     checkpoint_path: str,
-    report: Callable[[DataFrame], DataFrame],
+    report: StreamingReport,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Stream reviews into the review table and rewrite ``report(analytics)``
-    into ``<report_root>/batch=<id>`` after each batch."""
+    """Stream reviews into the review table and keep ``report`` current.
+
+    After each merged batch, the partial sums of the review periods the batch
+    touched are recomputed from those partitions of the review table (joined
+    to the products) and swapped into ``<report_root>/partials``; the report
+    is then finished from all partials into ``<report_root>/batch=<id>``. The
+    work per batch follows the partitions the batch touched, not the whole
+    table, and replaying a batch recomputes the same partials.
+    """
+    partials_path = f"{report_root}/partials"
+    if not ingest.exists(spark, table_path):
+        ingest.create_review_table(spark, table_path)
+
+    def partials_of(table: DataFrame) -> DataFrame:
+        rows = ingest.clean_reviews_of(table, with_period=True)
+        return _partials(rows.join(products, "parent_asin", "inner"), report.keys)
+
+    schema = partials_of(read_keyed_table(spark, table_path).limit(0)).schema
+    if not ingest.exists(spark, partials_path):
+        spark.createDataFrame([], schema).write.partitionBy("review_period").parquet(partials_path)
 
     def refresh(spark: SparkSession, path: str, batch_id: int, touched: list) -> None:
-        out = report(analytics_of(spark, path, products))
+        if touched:
+            periods = [p for p in touched if p is not None]
+            cond = F.col("review_period").isin(periods) if periods else F.lit(False)
+            if len(periods) < len(touched):
+                cond = cond | F.col("review_period").isNull()
+            changed = partials_of(read_keyed_table(spark, path).where(cond))
+            changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "review_period"
+            ).parquet(partials_path)
+        partials = spark.read.schema(schema).parquet(partials_path)
+        out = report.finish(_totals(partials, report.keys))
         out.coalesce(1).write.mode("overwrite").parquet(f"{report_root}/batch={batch_id}")
 
     return ingest.start_review_stream(
@@ -81,14 +161,6 @@ def latest_report(spark: SparkSession, report_root: str) -> DataFrame:
     return spark.read.parquet(f"{report_root}/batch={max(done)}")
 
 
-def top_products_report(analytics: DataFrame) -> DataFrame:
-    return R.top_products(analytics)
-
-
-def rating_distribution_report(analytics: DataFrame) -> DataFrame:
-    return R.rating_distribution(analytics)
-
-
 # ------------------------------------------------------------- daily windows
 
 
