@@ -26,9 +26,10 @@ from revspark.functions.product_json import is_complete_json_object, parse_produ
 from revspark.functions.time import review_time
 from revspark.schemas import REVIEW_KEY
 
-# Survivor order among copies of one review: best rating, then most helpful
-# votes, then verified before unverified; NULLs last each time.
+
 def review_survivor_order() -> tuple[Column, ...]:
+    """Survivor order among copies of one review: best rating, then most
+    helpful votes, then verified before unverified; NULLs last each time."""
     return (
         F.col("rating").desc_nulls_last(),
         F.col("helpful_vote").desc_nulls_last(),
@@ -36,8 +37,8 @@ def review_survivor_order() -> tuple[Column, ...]:
     )
 
 
-# Remaining ties in the feature profile, which carries the review text.
 def review_text_tiebreak() -> tuple[Column, ...]:
+    """Remaining ties in the feature profile, which carries the review text."""
     return (
         F.col("asin").asc_nulls_last(),
         F.col("title").asc_nulls_last(),
@@ -45,9 +46,9 @@ def review_text_tiebreak() -> tuple[Column, ...]:
     )
 
 
-# Survivor order among metadata lines of one product: most ratings, best
-# average, highest price (NULLs last), then title, category, store ascending.
 def product_survivor_order() -> tuple[Column, ...]:
+    """Survivor order among metadata lines of one product: most ratings, best
+    average, highest price (NULLs last), then title, category, store ascending."""
     return (
         F.col("rating_number").desc_nulls_last(),
         F.col("average_rating").desc_nulls_last(),
@@ -58,7 +59,6 @@ def product_survivor_order() -> tuple[Column, ...]:
     )
 
 
-
 def keep_best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first under ``order``; NULL key parts match."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -15,6 +15,7 @@ only ever rewrite a table that a merge created.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from revspark.operators.cleaning import keep_best_per_key
 
 DESCRIPTION = "_keyed_table"
+DESCRIPTION_SCHEMA = "keys string, partition_column string, schema string"
 
 
 def hash_bucket(columns: Sequence[str], buckets: int) -> Column:
@@ -40,16 +42,18 @@ def create_keyed_table(
 ) -> None:
     """Create an empty keyed table at ``path`` (which must not exist yet)."""
     spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(partition_column).parquet(path)
-    description = spark.createDataFrame(
-        [(",".join(keys), partition_column, schema.json())], "keys string, partition_column string, schema string"
-    )
+    description = spark.createDataFrame([(",".join(keys), partition_column, schema.json())], DESCRIPTION_SCHEMA)
     description.coalesce(1).write.mode("errorifexists").json(_description_path(path))
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+def _description(spark: SparkSession, path: str):
+    return spark.read.schema(DESCRIPTION_SCHEMA).json(_description_path(path)).first()
+
+
+def read_keyed_table(spark: SparkSession, path: str, description=None) -> DataFrame:
     """The current rows of a keyed table."""
-    info = spark.read.json(_description_path(path)).first()
-    schema = T.StructType.fromJson(__import__("json").loads(info["schema"]))
+    info = description or _description(spark, path)
+    schema = T.StructType.fromJson(json.loads(info["schema"]))
     return spark.read.schema(schema).parquet(path)
 
 
@@ -63,11 +67,11 @@ def merge_best(
     """Merge ``updates`` into the keyed table at ``path``: per key, the first row
     under ``order`` among the stored row and the batch wins. Returns the touched
     partition values."""
-    info = spark.read.json(_description_path(path)).first()
+    info = _description(spark, path)
     if info is None or info["keys"].split(",") != list(keys):
         raise ValueError(f"{path} is not a keyed table on {list(keys)}")
     part = info["partition_column"]
-    table = read_keyed_table(spark, path)
+    table = read_keyed_table(spark, path, info)
     batch = updates.select(*table.columns)
     # The distinct partition values of one batch: bounded by the partitioning
     # (days of review time, or hash buckets), never by the number of rows.
