@@ -3,7 +3,7 @@ clean tables.
 
 Reviews: each micro-batch is validated (product key, rating in [1, 5]) and
 merged into the review table keyed by (user_id, parent_asin, timestamp),
-partitioned by 30-day periods of the review time. The survivor of a key is the
+partitioned by periods of review time (see ``ReviewLayout``). The survivor of a key is the
 one ``clean_reviews_build`` keeps (best rating, then raw helpful votes, then
 verified first, NULLs last), so a later, better copy replaces an earlier one
 and a late row, however late, still counts.
@@ -15,7 +15,9 @@ with the product survivor order; the arrival order of lines does not matter.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +28,40 @@ from revspark.functions.columns import UNKNOWN_CATEGORY, UNKNOWN_PRODUCT, UNKNOW
 from revspark.functions.time import review_time
 from revspark.operators import cleaning
 from revspark.schemas import REVIEW_KEY, REVIEW_SCHEMA
-from revspark.streaming.merge import create_keyed_table, hash_bucket, merge_best, read_keyed_table
+from revspark.streaming.merge import create_keyed_table, hash_bucket, merge_best, read_keyed_table, table_layout
 
 MILLIS_PER_DAY = 86_400_000
-# Review rows are partitioned by periods of this many days of review time: a
-# function of the review key, so every copy of a key shares one partition.
-PERIOD_DAYS = 30
 PRODUCT_BUCKETS = 64
 
+
+@dataclass(frozen=True)
+class ReviewLayout:
+    """How review rows are partitioned: periods of ``period_days`` days of
+    review time, each split into ``buckets`` hash buckets of the review key.
+
+    The partition is a function of the review key, so every copy of a key
+    shares one partition and a merge rewrites only the partitions its batch
+    touches. Coarse periods suit small tables; a large table wants partitions
+    of a few gigabytes, e.g. one-day periods split into 64 buckets, so that a
+    late row rewrites a small slice instead of a month of reviews.
+    """
+
+    period_days: int = 30
+    buckets: int = 1
+
+    def partition(self) -> Column:
+        period = F.floor(F.col("timestamp") / F.lit(MILLIS_PER_DAY * self.period_days))
+        if self.buckets == 1:
+            return period
+        return period * F.lit(self.buckets) + hash_bucket(REVIEW_KEY, self.buckets)
+
+    def describe(self) -> str:
+        return json.dumps({"period_days": self.period_days, "buckets": self.buckets})
+
+    @staticmethod
+    def parse(text: str) -> "ReviewLayout":
+        return ReviewLayout(**json.loads(text)) if text else ReviewLayout()
+
 # Stored review columns: the key, the raw survivor fields and the review day.
 REVIEW_TABLE_SCHEMA = T.StructType(
     [
@@ -61,7 +89,7 @@ PRODUCT_TABLE_SCHEMA = T.StructType(
 )
 
 
-def review_updates(batch: DataFrame) -> DataFrame:
+def review_updates(batch: DataFrame, layout: ReviewLayout) -> DataFrame:
     """Valid rows of a batch, in the stored review layout."""
     valid = cleaning.valid_reviews(batch)
     return valid.select(
@@ -69,22 +97,22 @@ def review_updates(batch: DataFrame) -> DataFrame:
         "rating",
         "helpful_vote",
         "verified_purchase",
-        review_period(F.col("timestamp")).alias("review_period"),
+        layout.partition().alias("review_period"),
     )
 
 
-def review_period(epoch_millis: Column) -> Column:
-    """The partition of a review: whole periods of ``PERIOD_DAYS`` since the epoch."""
-    return F.floor(epoch_millis / F.lit(MILLIS_PER_DAY * PERIOD_DAYS))
-
-
-def create_review_table(spark: SparkSession, path: str) -> None:
-    create_keyed_table(spark, path, REVIEW_TABLE_SCHEMA, REVIEW_KEY, "review_period")
+def create_review_table(spark: SparkSession, path: str, layout: ReviewLayout | None = None) -> None:
+    layout = layout or ReviewLayout()
+    create_keyed_table(spark, path, REVIEW_TABLE_SCHEMA, REVIEW_KEY, "review_period", layout.describe())
 
 
 def merge_reviews(spark: SparkSession, batch: DataFrame, table_path: str) -> list:
-    """Merge one batch of raw review rows into the review table."""
-    return merge_best(spark, review_updates(batch), table_path, REVIEW_KEY, cleaning.review_survivor_order())
+    """Merge one batch of raw review rows into the review table, partitioned
+    the way the table was created."""
+    layout = ReviewLayout.parse(table_layout(spark, table_path))
+    return merge_best(
+        spark, review_updates(batch, layout), table_path, REVIEW_KEY, cleaning.review_survivor_order()
+    )
 
 
 def clean_reviews_of(table: DataFrame, with_period: bool = False) -> DataFrame:
@@ -109,9 +137,10 @@ def start_review_stream(
     after_merge: Callable[[SparkSession, str, int, list], None] | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    layout: ReviewLayout | None = None,
 ) -> StreamingQuery:
     """Start a stream from the review files landing in ``landing_dir`` into the
-    review table at ``table_path`` (created on first use).
+    review table at ``table_path`` (created on first use, with ``layout``).
 
     Progress is kept in ``checkpoint_path``: after a stop, a restart resumes
     with the files not yet committed, and a batch that was cut short is
@@ -120,7 +149,7 @@ def start_review_stream(
     batch is merged, to refresh reports derived from the table.
     """
     if not exists(spark, table_path):
-        create_review_table(spark, table_path)
+        create_review_table(spark, table_path, layout)
     reader = spark.readStream.schema(REVIEW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

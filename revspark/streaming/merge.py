@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from revspark.operators.cleaning import keep_best_per_key
 
 DESCRIPTION = "_keyed_table"
-DESCRIPTION_SCHEMA = "keys string, partition_column string, schema string"
+DESCRIPTION_SCHEMA = "keys string, partition_column string, schema string, layout string"
 
 
 def hash_bucket(columns: Sequence[str], buckets: int) -> Column:
@@ -38,11 +38,21 @@ def _description_path(path: str) -> str:
 
 
 def create_keyed_table(
-    spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], partition_column: str
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    partition_column: str,
+    layout: str = "",
 ) -> None:
-    """Create an empty keyed table at ``path`` (which must not exist yet)."""
+    """Create an empty keyed table at ``path`` (which must not exist yet).
+
+    ``layout`` records how the partition column is derived from the key, so
+    every later merge derives it the same way."""
     spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(partition_column).parquet(path)
-    description = spark.createDataFrame([(",".join(keys), partition_column, schema.json())], DESCRIPTION_SCHEMA)
+    description = spark.createDataFrame(
+        [(",".join(keys), partition_column, schema.json(), layout)], DESCRIPTION_SCHEMA
+    )
     description.coalesce(1).write.mode("errorifexists").json(_description_path(path))
 
 
@@ -50,6 +60,11 @@ def _description(spark: SparkSession, path: str):
     return spark.read.schema(DESCRIPTION_SCHEMA).json(_description_path(path)).first()
 
 
+def table_layout(spark: SparkSession, path: str) -> str:
+    """The layout a keyed table was created with."""
+    return _description(spark, path)["layout"] or ""
+
+
 def read_keyed_table(spark: SparkSession, path: str, description=None) -> DataFrame:
     """The current rows of a keyed table."""
     info = description or _description(spark, path)

@@ -165,13 +165,13 @@ def latest_report(spark: SparkSession, report_root: str) -> DataFrame:
 
 
 def daily_activity(table: DataFrame) -> DataFrame:
-    """Per review day (UTC): reviews, unrounded average rating and votes, with
-    the review period (partition) the day belongs to."""
+    """Per review partition and day (UTC): reviews, rating sum and votes. A
+    day lies in one partition, or in several buckets of one period."""
     timed = table.where(F.col("timestamp").isNotNull())
     day = F.floor(F.col("timestamp") / F.lit(ingest.MILLIS_PER_DAY))
     return timed.groupBy("review_period", day.alias("review_day")).agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.avg("rating").alias("average_rating"),
+        F.sum("rating").alias("rating_sum"),
         F.sum(F.coalesce(F.col("helpful_vote"), F.lit(0))).alias("helpful_votes"),
     )
 
@@ -205,10 +205,14 @@ def start_daily_window_stream(
 
 def daily_windows(spark: SparkSession, days_path: str) -> DataFrame:
     """The daily activity table: day (UTC midnight), reviews, rating, votes."""
-    days = spark.read.parquet(days_path)
+    days = spark.read.parquet(days_path).groupBy("review_day").agg(
+        F.sum("reviews").alias("reviews"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.sum("helpful_votes").alias("helpful_votes"),
+    )
     return days.select(
         F.timestamp_seconds(F.col("review_day") * F.lit(SECONDS_PER_DAY)).alias("day"),
-        "reviews",
-        "average_rating",
+        F.col("reviews").cast("bigint").alias("reviews"),
+        (F.col("rating_sum") / F.col("reviews")).alias("average_rating"),
         F.col("helpful_votes").cast("bigint").alias("helpful_votes"),
     )

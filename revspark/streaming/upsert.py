@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from revspark.operators import cleaning
 from revspark.schemas import REVIEW_KEY
-from revspark.streaming.ingest import review_period
-from revspark.streaming.merge import create_keyed_table, merge_best, read_keyed_table
+from revspark.streaming.ingest import ReviewLayout
+from revspark.streaming.merge import create_keyed_table, merge_best, read_keyed_table, table_layout
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -68,16 +68,15 @@ def landed_day(landed_at: Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
-def create_upsert_table(spark: SparkSession, path: str) -> None:
-    create_keyed_table(spark, path, UPSERT_TABLE_SCHEMA, REVIEW_KEY, "review_period")
+def create_upsert_table(spark: SparkSession, path: str, layout: ReviewLayout | None = None) -> None:
+    layout = layout or ReviewLayout()
+    create_keyed_table(spark, path, UPSERT_TABLE_SCHEMA, REVIEW_KEY, "review_period", layout.describe())
 
 
-def upsert_rows(reviews: DataFrame) -> DataFrame:
+def upsert_rows(reviews: DataFrame, layout: ReviewLayout) -> DataFrame:
     """Valid rows in the stored layout."""
     valid = cleaning.valid_reviews(reviews)
-    return valid.select(
-        *UPSERT_COLUMNS, review_period(F.col("timestamp")).alias("review_period")
-    )
+    return valid.select(*UPSERT_COLUMNS, layout.partition().alias("review_period"))
 
 
 def merge_landed_days(spark: SparkSession, reviews: DataFrame, table_path: str, first_day: int, last_day: int) -> list:
@@ -85,7 +84,8 @@ def merge_landed_days(spark: SparkSession, reviews: DataFrame, table_path: str,
     the epoch, inclusive) into the table."""
     day = landed_day(F.col("landed_at"))
     batch = reviews.where((day >= first_day) & (day <= last_day))
-    return merge_best(spark, upsert_rows(batch), table_path, REVIEW_KEY, newest_first())
+    layout = ReviewLayout.parse(table_layout(spark, table_path))
+    return merge_best(spark, upsert_rows(batch, layout), table_path, REVIEW_KEY, newest_first())
 
 
 def merge_landed_day(spark: SparkSession, reviews: DataFrame, table_path: str, day: int) -> list:
