@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revspark.functions.columns import is_missing, round_half_up
+from revspark.functions.columns import is_missing, rounded_mean
 from revspark.operators.cleaning import parse_product_lines
 
 
@@ -117,8 +117,8 @@ def total_products(product_lines: DataFrame) -> DataFrame:
 
 def overall_rating(reviews: DataFrame, product_lines: DataFrame) -> DataFrame:
     """Mean raw review rating and mean parsed product rating, 2 places."""
-    r = reviews.agg(round_half_up(F.avg("rating"), 2).alias("average_review_rating"))
-    p = parse_product_lines(product_lines).agg(round_half_up(F.avg("average_rating"), 2).alias("average_product_rating"))
+    r = reviews.agg(rounded_mean(F.col("rating"), 2).alias("average_review_rating"))
+    p = parse_product_lines(product_lines).agg(rounded_mean(F.col("average_rating"), 2).alias("average_product_rating"))
     return r.crossJoin(p)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revspark.functions.columns import PRICE_BANDS, price_band, round_half_up
+from revspark.functions.columns import PRICE_BANDS, price_band, rounded_mean
 from revspark.functions.time import utc_month
 from revspark.operators.summaries import review_count, summarize
 
@@ -24,7 +24,7 @@ def top_products(analytics: DataFrame, min_reviews: int = 50, n: int = 20) -> Da
     return summarize(
         analytics,
         ["parent_asin", "product_title", "store"],
-        [review_count(), round_half_up(F.avg("rating"), 2).alias("average_review_rating")],
+        [review_count(), rounded_mean(F.col("rating"), 2).alias("average_review_rating")],
         order=[F.col("review_count").desc(), F.col("parent_asin").asc_nulls_last()],
         where=F.col("review_count") >= min_reviews,
         limit=n,
@@ -39,7 +39,7 @@ def store_performance(analytics: DataFrame, min_reviews: int = 100, n: int = 20)
         ["store"],
         [
             review_count(),
-            round_half_up(F.avg("rating"), 2).alias("average_rating"),
+            rounded_mean(F.col("rating"), 2).alias("average_rating"),
             F.sum("helpful_vote").alias("total_helpful_votes"),
         ],
         order=[F.col("review_count").desc(), F.col("store").asc_nulls_last()],
@@ -55,8 +55,8 @@ def verified_comparison(analytics: DataFrame) -> DataFrame:
         ["verified_purchase"],
         [
             review_count(),
-            round_half_up(F.avg("rating"), 2).alias("average_rating"),
-            round_half_up(F.avg("helpful_vote"), 2).alias("average_helpful_votes"),
+            rounded_mean(F.col("rating"), 2).alias("average_rating"),
+            rounded_mean(F.col("helpful_vote"), 2).alias("average_helpful_votes"),
         ],
         order=[F.col("review_count").desc(), F.col("verified_purchase").asc_nulls_last()],
     )
@@ -67,7 +67,7 @@ def price_range_analysis(analytics: DataFrame) -> DataFrame:
     return summarize(
         analytics,
         [price_band(F.col("price")).alias("price_range")],
-        [review_count(), round_half_up(F.avg("rating"), 2).alias("average_rating")],
+        [review_count(), rounded_mean(F.col("rating"), 2).alias("average_rating")],
         order=[F.col("review_count").desc(), F.col("price_range").asc()],
     )
 
@@ -80,8 +80,8 @@ def category_analysis(analytics: DataFrame) -> DataFrame:
         ["main_category"],
         [
             review_count(),
-            round_half_up(F.avg("rating"), 2).alias("average_review_rating"),
-            round_half_up(F.avg("product_average_rating"), 2).alias("average_product_rating"),
+            rounded_mean(F.col("rating"), 2).alias("average_review_rating"),
+            rounded_mean(F.col("product_average_rating"), 2).alias("average_product_rating"),
         ],
         order=[F.col("review_count").desc(), F.col("main_category").asc_nulls_last()],
     )
@@ -95,7 +95,7 @@ def most_helpful_products(analytics: DataFrame, min_reviews: int = 20, n: int =
         [
             review_count(),
             F.sum("helpful_vote").alias("total_helpful_votes"),
-            round_half_up(F.avg("rating"), 2).alias("average_rating"),
+            rounded_mean(F.col("rating"), 2).alias("average_rating"),
         ],
         order=[F.col("total_helpful_votes").desc(), F.col("parent_asin").asc_nulls_last()],
         where=F.col("review_count") >= min_reviews,
@@ -214,7 +214,7 @@ def top_products_per_category(analytics: DataFrame, n: int = 5) -> DataFrame:
     ``rank <= n`` limit below the category shuffle.
     """
     per_product = analytics.groupBy("main_category", "parent_asin", "product_title").agg(
-        review_count(), round_half_up(F.avg("rating"), 2).alias("average_rating")
+        review_count(), rounded_mean(F.col("rating"), 2).alias("average_rating")
     )
     w = Window.partitionBy("main_category").orderBy(
         F.col("review_count").desc(), F.col("parent_asin").asc_nulls_last(), F.col("product_title").asc_nulls_last()

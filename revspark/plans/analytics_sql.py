@@ -2,8 +2,8 @@
 ``reviews``, ``product_lines`` and ``category_files`` tables.
 
 The tests run each statement in DuckDB and compare it with the Spark job of
-the same name. Two details keep the engines comparable: averages are rounded
-on their decimal text form (Spark rounds the decimal value half up), and
+the same name. Two details keep the engines comparable: rounded means are
+computed exactly in integer arithmetic (the jobs take them over decimals), and
 integer sums are cast back to BIGINT.
 """
 
@@ -68,8 +68,12 @@ WITH parsed AS (
 """
 
 
-def round2(expr: str) -> str:
-    return f"round(({expr})::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE"
+def mean2(column: str) -> str:
+    """Exact mean of ``column`` rounded half up (away from zero) to 2 places,
+    in integer arithmetic on values with at most 4 decimals."""
+    total = f"(sum(CAST({column} AS DECIMAL(18, 4))) * 10000)::HUGEINT"
+    n = f"NULLIF(count({column}), 0)::HUGEINT"
+    return f"(sign({total}) * ((2 * abs({total}) + 100 * {n}) // (200 * {n})) / 100.0)::DOUBLE"
 
 
 CLEAN_REVIEWS_SQL = ANALYTICS_CTE + "SELECT * FROM clean_reviews"
@@ -80,28 +84,28 @@ ANALYTICS_TABLE_SQL = ANALYTICS_CTE + "SELECT * FROM analytics"
 
 TOP_PRODUCTS_SQL = ANALYTICS_CTE + f"""
 SELECT parent_asin, product_title, store, count(*) AS review_count,
-       {round2('avg(rating)')} AS average_review_rating
+       {mean2('rating')} AS average_review_rating
 FROM analytics GROUP BY parent_asin, product_title, store
 HAVING count(*) >= 50
 ORDER BY review_count DESC, parent_asin ASC LIMIT 20
 """
 
 STORE_PERFORMANCE_SQL = ANALYTICS_CTE + f"""
-SELECT store, count(*) AS review_count, {round2('avg(rating)')} AS average_rating,
+SELECT store, count(*) AS review_count, {mean2('rating')} AS average_rating,
        sum(helpful_vote)::BIGINT AS total_helpful_votes
 FROM analytics GROUP BY store HAVING count(*) >= 100
 ORDER BY review_count DESC, store ASC LIMIT 20
 """
 
 VERIFIED_COMPARISON_SQL = ANALYTICS_CTE + f"""
-SELECT verified_purchase, count(*) AS review_count, {round2('avg(rating)')} AS average_rating,
-       {round2('avg(helpful_vote)')} AS average_helpful_votes
+SELECT verified_purchase, count(*) AS review_count, {mean2('rating')} AS average_rating,
+       {mean2('helpful_vote')} AS average_helpful_votes
 FROM analytics GROUP BY verified_purchase
 ORDER BY review_count DESC, verified_purchase ASC NULLS LAST
 """
 
 PRICE_RANGE_ANALYSIS_SQL = ANALYTICS_CTE + f"""
-SELECT price_range, count(*) AS review_count, {round2('avg(rating)')} AS average_rating
+SELECT price_range, count(*) AS review_count, {mean2('rating')} AS average_rating
 FROM (SELECT *, CASE WHEN price = 0 THEN 'Missing or Zero' WHEN price < 10 THEN 'Under $10'
                      WHEN price < 25 THEN '$10-$24.99' WHEN price < 50 THEN '$25-$49.99'
                      ELSE '$50 and Above' END AS price_range FROM analytics)
@@ -109,14 +113,14 @@ GROUP BY price_range ORDER BY review_count DESC, price_range ASC
 """
 
 CATEGORY_ANALYSIS_SQL = ANALYTICS_CTE + f"""
-SELECT main_category, count(*) AS review_count, {round2('avg(rating)')} AS average_review_rating,
-       {round2('avg(product_average_rating)')} AS average_product_rating
+SELECT main_category, count(*) AS review_count, {mean2('rating')} AS average_review_rating,
+       {mean2('product_average_rating')} AS average_product_rating
 FROM analytics GROUP BY main_category ORDER BY review_count DESC, main_category ASC
 """
 
 MOST_HELPFUL_PRODUCTS_SQL = ANALYTICS_CTE + f"""
 SELECT parent_asin, product_title, store, count(*) AS review_count,
-       sum(helpful_vote)::BIGINT AS total_helpful_votes, {round2('avg(rating)')} AS average_rating
+       sum(helpful_vote)::BIGINT AS total_helpful_votes, {mean2('rating')} AS average_rating
 FROM analytics GROUP BY parent_asin, product_title, store HAVING count(*) >= 20
 ORDER BY total_helpful_votes DESC, parent_asin ASC LIMIT 20
 """
@@ -181,7 +185,7 @@ FROM (
     SELECT *, row_number() OVER (PARTITION BY main_category
                                  ORDER BY review_count DESC, parent_asin ASC, product_title ASC) AS rank
     FROM (SELECT main_category, parent_asin, product_title, count(*) AS review_count,
-                 {round2('avg(rating)')} AS average_rating
+                 {mean2('rating')} AS average_rating
           FROM analytics GROUP BY main_category, parent_asin, product_title))
 WHERE rank <= 5
 """

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revspark.functions.columns import rounded_mean
 from revspark.functions.time import review_time
 from revspark.operators import cleaning
 from revspark.plans import inputs
@@ -101,7 +102,7 @@ def per_category_reports(rows: DataFrame, n: int = 20) -> dict[str, DataFrame]:
     """The product, store and rating reports of every source category at once:
     one grouped job per report, ranked within each category."""
     products = rows.groupBy("source_category", "parent_asin", "product_title", "store").agg(
-        F.count(F.lit(1)).alias("review_count"), F.round(F.avg("rating"), 2).alias("average_review_rating")
+        F.count(F.lit(1)).alias("review_count"), rounded_mean(F.col("rating"), 2).alias("average_review_rating")
     )
     top_products = _top_per_category(
         products.where(F.col("review_count") >= 50),
@@ -110,7 +111,7 @@ def per_category_reports(rows: DataFrame, n: int = 20) -> dict[str, DataFrame]:
     )
     stores = rows.groupBy("source_category", "store").agg(
         F.count(F.lit(1)).alias("review_count"),
-        F.round(F.avg("rating"), 2).alias("average_rating"),
+        rounded_mean(F.col("rating"), 2).alias("average_rating"),
         F.sum("helpful_vote").alias("total_helpful_votes"),
     )
     store_performance = _top_per_category(

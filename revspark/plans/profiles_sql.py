@@ -4,14 +4,13 @@ DuckDB's ``max`` skips NaN, while the profiles rank NaN above every number, so
 the maximum rating is written out.
 """
 
-from revspark.plans.analytics_sql import ANALYTICS_CTE
+from revspark.plans.analytics_sql import ANALYTICS_CTE, mean2
 
 
-def _round2(expr: str) -> str:
-    return (
-        f"CASE WHEN isnan({expr}) THEN {expr} "
-        f"ELSE round(({expr})::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE END"
-    )
+def _mean2_nan(column: str) -> str:
+    """Exact rounded mean of ``column``; NaN when any value is NaN."""
+    finite = f"CASE WHEN isnan({column}) THEN NULL ELSE {column} END"
+    return f"CASE WHEN bool_or(isnan({column})) THEN 'NaN'::DOUBLE ELSE {mean2(finite)} END"
 
 
 RAW_ROW_COUNTS_SQL = """
@@ -78,6 +77,6 @@ SELECT count(*) AS product_records, count(DISTINCT parent_asin) AS distinct_prod
 """
 
 OVERALL_RATING_SQL = ANALYTICS_CTE + f"""
-SELECT (SELECT {_round2('avg(rating)')} FROM reviews) AS average_review_rating,
-       (SELECT {_round2('avg(average_rating)')} FROM product_records) AS average_product_rating
+SELECT (SELECT {_mean2_nan('rating')} FROM reviews) AS average_review_rating,
+       (SELECT {_mean2_nan('average_rating')} FROM product_records) AS average_product_rating
 """
