@@ -136,8 +136,10 @@ def run_category_reports(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     for name, report in per_category_reports(rows).items():
         path = f"{out_dir.rstrip('/')}/{name}"
         write_table(report, path, partition_by=["source_category"])
+        # Read back with the report's schema: a report with no rows leaves no files.
         parts.append(
-            spark.read.parquet(path)
+            spark.read.schema(report.schema)
+            .parquet(path)
             .groupBy("source_category")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("report"), "source_category", F.lit(path).alias("path"), "rows")
