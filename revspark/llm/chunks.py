@@ -58,12 +58,12 @@ def gather_chunks(docs: DataFrame, id_col: str, text_col: str, chunk_bytes: int
     return Chunks(docs.withColumn("chunk", chunk).repartition(count, "chunk"), count)
 
 
-def _pack(keys: np.ndarray) -> bytes:
+def pack_keys(keys: np.ndarray) -> bytes:
     """Sorted keys as differences, byte by byte, which compress well."""
     return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def unpack_keys(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
@@ -111,7 +111,7 @@ def ask(chunks: Chunks, items: Callable[[pa.Table], tuple[np.ndarray, np.ndarray
             [
                 pa.array(range(count), pa.int32()),
                 pa.array([documents["chunk"][0].as_py()] * count, pa.int32()),
-                pa.array([_pack(keys[a:b]) for a, b in spans], pa.binary()),
+                pa.array([pack_keys(keys[a:b]) for a, b in spans], pa.binary()),
                 pa.array([b"" if counts is None else counts[a:b].astype("<u4").tobytes() for a, b in spans], pa.binary()),
             ],
             schema=_QUESTIONS,
@@ -119,7 +119,7 @@ def ask(chunks: Chunks, items: Callable[[pa.Table], tuple[np.ndarray, np.ndarray
 
     def reply(questions: pa.Table) -> pa.Table:
         questions = questions.sort_by("chunk")
-        keys = [_unpack(packed) for packed in questions["keys"].to_pylist()]
+        keys = [unpack_keys(packed) for packed in questions["keys"].to_pylist()]
         counts = np.concatenate([np.frombuffer(packed, "<u4") for packed in questions["counts"].to_pylist()])
         answer, items_found, total = merge(np.concatenate(keys), counts)
         edges = np.cumsum([0, *map(len, keys)]).tolist()

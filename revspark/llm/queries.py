@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspark.llm import language_model, packing, substrings, tokens
+from revspark.llm import jaccard, language_model, packing, substrings, tokens
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +55,9 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     left_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = language_model.score_texts(_documents(spark, data_dir), ~left_out)
     return scored.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word shingles."""
+    found = jaccard.similar_texts(_documents(spark, data_dir))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
