@@ -7,11 +7,12 @@ piece or neighbour, with checksums in place of long values.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspark.llm import jaccard, language_model, packing, substrings, tokens
+from revspark.llm import jaccard, language_model, nearest, packing, pii, quality, substrings, tokens, topk, vectors
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +62,48 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     found = jaccard.similar_texts(_documents(spark, data_dir))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    model = quality.learn_quality(docs, labels.where(~held_out))
+    scored = quality.with_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet").where(vectors.usable(F.col("embedding")))
+    return rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+
+
+def highest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector, in steps of 1/256 per component."""
+    rows = _vectors(spark, data_dir).withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256).cast("double")))
+    found = topk.highest_products(rows, rows.where("id % 50 = 0"), k=5)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    rows = _vectors(spark, data_dir).where(F.exists("vector", lambda x: x != 0))
+    return nearest.nearest_rows(rows, rows.where("id % 100 = 0"), k=10)
+
+
+def _is_kind(kind: int) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds email and network addresses, card and phone numbers."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    found = pii.with_spans(docs, pii.learn_proposals(docs))
+    names = F.array(*map(F.lit, pii.KINDS))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("base", _is_kind(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))

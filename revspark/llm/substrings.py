@@ -26,13 +26,20 @@ def _suffixes(documents: pa.Table, window: int) -> tuple[pa.Array, np.ndarray, n
 
 
 def remove_repeats(
-    docs: DataFrame, *, window: int = 13, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    *,
+    window: int = 13,
+    keep_untouched: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Remove each word covered by ``window`` words in a row that also start in a document with a smaller id.
 
     Returns the columns of ``docs`` with the words that stay, joined by one space, as
     the text, and with ``n_words`` and ``n_removed``; columns of these names are
-    replaced. Words are cut at ASCII white space. Repeats are judged on the input, not
+    replaced. With ``keep_untouched``, a text that loses no word stays exactly as it is.
+    Words are cut at ASCII white space. Repeats are judged on the input, not
     on what is left. A null text has no words and becomes empty. Rows with equal ids do
     not count against each other; null ids count as the smallest.
     """
@@ -74,6 +81,8 @@ def remove_repeats(
         lists = pa.LargeListArray.from_arrays(pa.array(kept, pa.int64()), words.filter(pa.array(stays)))
         text = pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
         n_words, n_kept = np.diff(begins), np.diff(kept)
+        if keep_untouched:
+            text = pc.if_else(pa.array(n_words == n_kept), documents["text"].combine_chunks().cast(pa.string()), text)
         columns = [documents["id"], text, *[documents[n] for n in rest], pa.array(n_words), pa.array(n_words - n_kept)]
         return pa.table(columns, names=schema.names)
 
