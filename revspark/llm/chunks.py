@@ -95,16 +95,17 @@ def corpus_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int
     return answer, int(odd.sum()), int(sums[odd].sum())
 
 
-def ask(chunks: Chunks, items: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]], merge: Callable) -> DataFrame:
+def ask(chunks: Chunks, items: Callable, merge: Callable, *, value_type: str = "<u4", known: DataFrame | None = None) -> DataFrame:
     """Answers to every chunk's question, to be read with ``answers_of``.
 
     ``items`` gives a chunk's distinct hashes in rising order, with a count for each or
-    None. Every chunk asks every range, if only for its totals. ``merge`` is ``seen_earlier`` or ``corpus_counts``.
+    None; ``value_type`` is the type of these. With ``known`` answers to an earlier question,
+    ``items`` gets them too. Every chunk asks every range, if only for its totals. ``merge`` is ``seen_earlier`` or ``corpus_counts``.
     """
     count = chunks.count
 
-    def question(documents: pa.Table) -> pa.Table:
-        keys, counts = items(documents)
+    def question(documents: pa.Table, *answers: pa.Table) -> pa.Table:
+        keys, counts = items(documents, *answers)
         edges = _edges(keys, count)
         spans = list(zip(edges, edges[1:], strict=False))
         return pa.table(
@@ -112,7 +113,7 @@ def ask(chunks: Chunks, items: Callable[[pa.Table], tuple[np.ndarray, np.ndarray
                 pa.array(range(count), pa.int32()),
                 pa.array([documents["chunk"][0].as_py()] * count, pa.int32()),
                 pa.array([pack_keys(keys[a:b]) for a, b in spans], pa.binary()),
-                pa.array([b"" if counts is None else counts[a:b].astype("<u4").tobytes() for a, b in spans], pa.binary()),
+                pa.array([b"" if counts is None else counts[a:b].astype(value_type).tobytes() for a, b in spans], pa.binary()),
             ],
             schema=_QUESTIONS,
         )
@@ -120,7 +121,7 @@ def ask(chunks: Chunks, items: Callable[[pa.Table], tuple[np.ndarray, np.ndarray
     def reply(questions: pa.Table) -> pa.Table:
         questions = questions.sort_by("chunk")
         keys = [unpack_keys(packed) for packed in questions["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(packed, "<u4") for packed in questions["counts"].to_pylist()])
+        counts = np.concatenate([np.frombuffer(packed, value_type) for packed in questions["counts"].to_pylist()])
         answer, items_found, total = merge(np.concatenate(keys), counts)
         edges = np.cumsum([0, *map(len, keys)]).tolist()
         parts = [answer[a:b] for a, b in zip(edges, edges[1:], strict=False)]
@@ -129,7 +130,12 @@ def ask(chunks: Chunks, items: Callable[[pa.Table], tuple[np.ndarray, np.ndarray
         columns = [questions["chunk"].combine_chunks(), questions["range"].combine_chunks(), pa.array(packed, pa.binary()), [items_found] * n, [total] * n]
         return pa.table(columns, schema=_ANSWERS)
 
-    questions = chunks.frame.groupBy("chunk").applyInArrow(question, _QUESTIONS_DDL)
+    # One argument or two: Spark passes what the function's signature asks for.
+    alone, both = lambda documents: question(documents), lambda documents, answers: question(documents, answers)
+    if known is None:
+        questions = chunks.frame.groupBy("chunk").applyInArrow(alone, _QUESTIONS_DDL)
+    else:
+        questions = with_answers(chunks, known, both, _QUESTIONS_DDL)
     answers = questions.repartition(count, "range").groupBy("range").applyInArrow(reply, _ANSWERS_DDL)
     return answers.repartition(count, "chunk")
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspark.llm import jaccard, language_model, nearest, packing, pii, quality, substrings, tokens, topk, vectors
+from revspark.llm import jaccard, language_model, nearest, packing, pii, quality, repeats, substrings, tokens, topk, vectors
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +107,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [F.size(F.filter("base", _is_kind(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def bytes_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes each document keeps after strings of 400 bytes that occur twice go."""
+    kept = repeats.remove_repeated_bytes(_documents(spark, data_dir))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
