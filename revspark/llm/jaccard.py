@@ -23,7 +23,7 @@ from revspark.llm.words import combine, fingerprints, split_words, window_finger
 _SHORT = np.uint64(0xA0761D6478BD642F)
 ORDERS = 3
 _SETS = (
-    "id long, n_shingles long, digest1 long, digest2 long, common double, "
+    "id long, n_shingles long, digest1 long, digest2 long, shared long, common double, "
     "heads array<binary>, shingles binary"
 )
 
@@ -85,9 +85,9 @@ def shingle_sets(docs: DataFrame, size: int, percent: int, id_col: str, text_col
             heads[i] = []
             for k in range(ORDERS):
                 first = np.lexsort((combine(own, np.full_like(own, k)), rare))[: reach[i]]
-                heads[i].append(np.sort(own[first[rare[first] > 1]]).tobytes())
+                heads[i].append(own[first[rare[first] > 1]].tobytes())
             sets[i] = pack_keys(own)
-        columns = [documents["id"], number, digests[0].view(np.int64), digests[1].view(np.int64), common]
+        columns = [documents["id"], number, digests[0].view(np.int64), digests[1].view(np.int64), number - alone.astype(np.int64), common]
         return pa.table([*columns, pa.array(heads, pa.list_(pa.binary())), pa.array(sets, pa.binary())], names=[c.split()[0] for c in _SETS.split(", ")])
 
     chunks = gather_chunks(inner, "id", "text", chunk_bytes)
@@ -141,24 +141,37 @@ def similar_texts(
     """
     described = kept(shingle_sets(docs, shingle_words, percent, id_col, text_col, chunk_bytes))
     digest = ["digest1", "digest2", "n_shingles"]
-    filled = described.where("n_shingles > 0")
-    classes = filled.groupBy(*digest).agg(F.min("id").alias("smallest"))
-    sets = filled.where("heads IS NOT NULL").groupBy(*digest).agg(F.any_value(F.struct("common", "heads", "shingles")).alias("one"))
-    sets = kept(sets.select(F.col("digest1").alias("id"), "n_shingles", "one.*"))
+    classes = described.where("n_shingles > 0").groupBy(*digest).agg(F.min("id").alias("smallest"))
+    described_heads = described.where("heads IS NOT NULL").withColumn("id", F.col("digest1"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each token at the head of the first order; ``room`` counts the tokens from there on."""
         for batch in batches:
-            heads = [np.frombuffer(head[0], np.int64) for head in batch["heads"].to_pylist()]
-            row = pa.array(np.repeat(np.arange(len(heads)), [len(head) for head in heads]))
-            tokens = pa.array(np.concatenate(heads)) if heads else pa.array([], pa.int64())
-            yield pa.record_batch([tokens, *(batch[n].take(row) for n in ("id", "n_shingles", "common"))], names=["token", "id", "n", "common"])
-
-    tokens = sets.select("heads", "id", "n_shingles", "common").mapInArrow(split, "token long, id long, n long, common double")
-    near = F.expr(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
-    origins = tokens.groupBy("token").agg(F.max(F.struct("common", (-F.col("id")).alias("least"), "n")).alias("o"), F.count("*").alias("size"))
-    origins = origins.where("size > 1").select("token", (-F.col("o.least")).alias("other"), F.col("o.n").alias("other_n"))
+            heads = [np.frombuffer(head, np.int64) for head in batch["head"].to_pylist()]
+            sizes = np.array([len(head) for head in heads], np.int64)
+            row = np.repeat(np.arange(len(heads)), sizes)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            room = batch["shared"].to_numpy()[row] - place
+            others = [batch[name].take(pa.array(row)) for name in ("id", "n_shingles", "common")]
+            tokens = np.concatenate(heads) if heads else np.zeros(0, np.int64)
+            yield pa.record_batch([pa.array(tokens), pa.array(room), *others], names=["token", "room", "id", "n", "common"])
+
+    heads = described_heads.select(F.col("heads")[0].alias("head"), "shared", "id", "n_shingles", "common")
+    tokens = heads.mapInArrow(split, "token long, room long, id long, n long, common double").distinct()
+    met = tokens.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1").select("token")
+    tokens = kept(tokens.join(met, "token"))
+    busy = tokens.select("id").distinct()
+    sets = described_heads.select("id", "heads", "shingles").join(busy, "id", "left_semi")
+    sets = kept(sets.groupBy("id").agg(F.any_value(F.struct("heads", "shingles")).alias("one")).select("id", "one.*"))
+
+    # At the first token that two sets share, neither has more in common with the other
+    # than what it holds from there on.
+    near = F.expr(f"100 * least(room, other_room) >= {percent} * (n + other_n - least(room, other_room))")
+    origins = tokens.groupBy("token").agg(F.max(F.struct("common", "id", "n", "room")).alias("o"))
+    origins = origins.select("token", F.col("o.id").alias("other"), F.col("o.n").alias("other_n"), F.col("o.room").alias("other_room"))
     pairs = tokens.join(origins, "token").where((F.col("id") != F.col("other")) & near)
-    first = kept(_similar(pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct(), sets, percent))
+    pairs = pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+    first = kept(_similar(pairs, sets, percent))
 
     joined = components(first)
     placed = tokens.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -166,7 +179,7 @@ def similar_texts(
     main = sizes.groupBy("token").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("parts")).where("parts > 1")
     placed = placed.join(main, "token")
     outside = placed.where("component != main")
-    others = placed.select("token", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"), "main")
+    others = placed.select("token", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("room").alias("other_room"), F.col("component").alias("other_component"), "main")
     rest = outside.drop("main").join(others, "token").where(
         (F.col("component") != F.col("other_component")) & near & ((F.col("other_component") == F.col("main")) | (F.col("id") < F.col("other")))
     )
