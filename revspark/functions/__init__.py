@@ -4,7 +4,6 @@ from revspark.functions.columns import (
     is_missing,
     price_band,
     rating_band,
-    round_half_up,
     with_placeholder,
 )
 from revspark.functions.product_json import (
@@ -24,7 +23,6 @@ __all__ = [
     "price_band",
     "rating_band",
     "review_time",
-    "round_half_up",
     "utc_day",
     "utc_month",
     "with_placeholder",

@@ -44,19 +44,17 @@ def rating_band(rating: Column) -> Column:
     )
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    """Round half up on the decimal form of the value (Spark's ``round``)."""
-    return F.round(c, places)
-
-
 def rounded_mean(c: Column, places: int) -> Column:
     """Mean of the non-NULL values, rounded half up to ``places`` decimals.
 
     The sum is taken in decimal arithmetic, so the result is exact and does not
     depend on the order in which partitions are added up: a mean of exactly
     3.925 rounds to 3.93 on every run, where a floating-point sum can land on
-    either side of the tie. A NaN among the values makes the mean NaN.
+    either side of the tie. A NaN among the values makes the mean NaN; a value
+    too large for the decimals leaves it to floating-point arithmetic.
     """
+    too_large = F.max((F.abs(c) >= 1e19).cast("int")) == 1
     exact = F.round(F.avg(F.when(~F.isnan(c), c).try_cast("decimal(38,18)")), places).cast("double")
     has_nan = F.max(F.isnan(c).cast("int")) == 1
-    return F.when(has_nan, F.lit(float("nan"))).otherwise(exact)
+    plain = F.round(F.avg(c.cast("double")), places)
+    return F.when(has_nan, F.lit(float("nan"))).when(too_large, plain).otherwise(exact)

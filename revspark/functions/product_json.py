@@ -23,11 +23,13 @@ PLAIN_INTEGER = r"^-?[0-9]+$"
 
 
 def is_complete_json_object(value: Column) -> Column:
-    """True when the text is exactly one JSON object (trailing junk fails)."""
-    return (
-        F.json_object_keys(value).isNotNull()
-        & F.rtrim(value).endswith("}")
-    ).eqNullSafe(F.lit(True))
+    """True when the text is exactly one JSON object, white space around it aside.
+
+    The key functions stop at the end of the first object. Wrapped between two
+    fields of another one, text that goes on after it breaks or adds to these.
+    """
+    wrapped = F.json_object_keys(F.concat(F.lit('{"a":'), value, F.lit(',"b":1}')))
+    return (F.json_object_keys(value).isNotNull() & (wrapped == F.array(F.lit("a"), F.lit("b")))).eqNullSafe(F.lit(True))
 
 
 def plain_double(text: Column) -> Column:

@@ -14,17 +14,38 @@ from pyspark.sql import functions as F
 
 from revspark.functions.columns import rounded_mean
 from revspark.functions.time import review_time
-from revspark.operators import cleaning
+from revspark.operators import cleaning, reports
 from revspark.plans import inputs
-from revspark.plans.analytics import ANALYTICS_VIEW, analytics_rows, analytics_table_build
-from revspark.plans.report_sql import ANALYTICS_REPORTS, STANDALONE_REPORTS
+from revspark.plans.analytics import analytics_rows, analytics_table_build
 from revspark.plans.storage import new_table_path
 from revspark.schemas import ANALYTICS_COLUMNS, REVIEW_KEY
 from revspark.sources.readers import combine_category_reviews
 from revspark.sources.writers import write_report, write_table
 
-# View name of the combined multi-category joined table.
-COMBINED_VIEW = "reviews_joined_combined"
+ANALYTICS_REPORTS = (
+    reports.top_products,
+    reports.store_performance,
+    reports.verified_comparison,
+    reports.price_range_analysis,
+    reports.category_analysis,
+    reports.most_helpful_products,
+)
+STANDALONE_REPORTS = (
+    reports.top_titles,
+    reports.store_ratings,
+    reports.verified_ratings,
+    reports.category_ratings,
+    reports.top_helpful_totals,
+)
+
+
+def _write_reports(rows: DataFrame, chosen: tuple, out_dir: str) -> list[tuple[str, str]]:
+    written = []
+    for report in chosen:
+        path = f"{out_dir.rstrip('/')}/{report.__name__}"
+        write_report(report(rows), path)
+        written.append((report.__name__, path))
+    return written
 
 
 def _manifest(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:
@@ -38,15 +59,9 @@ def _manifest(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:
 
 
 def run_analytics_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Run the six analytics SQL reports over ``reviews_joined`` and write each
-    to ``out_dir/<report>`` as Parquet."""
-    analytics_table_build(spark, data_dir)
-    written = []
-    for name, sql in ANALYTICS_REPORTS.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_report(spark.sql(sql.format(view=ANALYTICS_VIEW)), path)
-        written.append((name, path))
-    return _manifest(spark, written)
+    """Answer the six analytics reports over the joined table and write each to
+    ``out_dir/<report>`` as Parquet."""
+    return _manifest(spark, _write_reports(analytics_table_build(spark, data_dir), ANALYTICS_REPORTS, out_dir))
 
 
 def analytics_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,18 +70,12 @@ def analytics_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cloud_sql_reports(spark: SparkSession, data_dir: str, result_dir: str) -> DataFrame:
     """Combine every listed category's reviews, clean and join them to the
-    products, store the joined table, and run the five standalone SQL reports
+    products, store the joined table, and answer the five standalone reports
     over it; each result is stored under ``result_dir/<report>``."""
     combined = combine_category_reviews(inputs.reviews(spark, data_dir), inputs.category_files(spark, data_dir))
     table_path = f"{result_dir.rstrip('/')}/_joined"
     write_table(analytics_rows(combined, inputs.product_lines(spark, data_dir)), table_path)
-    spark.read.parquet(table_path).createOrReplaceTempView(COMBINED_VIEW)
-    written = []
-    for name, sql in STANDALONE_REPORTS.items():
-        path = f"{result_dir.rstrip('/')}/{name}"
-        write_report(spark.sql(sql.format(view=COMBINED_VIEW)), path)
-        written.append((name, path))
-    return _manifest(spark, written)
+    return _manifest(spark, _write_reports(spark.read.parquet(table_path), STANDALONE_REPORTS, result_dir))
 
 
 def cloud_sql_report_run(spark: SparkSession, data_dir: str) -> DataFrame:

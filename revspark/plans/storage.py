@@ -17,6 +17,7 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCK = threading.RLock()
 # Tables built in this process: (application id, purpose, inputs) -> path.
@@ -41,10 +42,18 @@ def new_table_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/revspark/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _files_state(spark: SparkSession, path: str) -> tuple:
+    """Rows, files, sizes and latest change of a stored table."""
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = files.agg(F.count("*"), F.count_distinct("file_path"), F.sum("file_size"), F.max("file_modification_time"))
+    return tuple(state.first())
+
+
 def built_table(spark: SparkSession, purpose: str, inputs: tuple, build) -> DataFrame:
-    """Read the table built for ``(purpose, inputs)`` in this application, building
-    and writing it with ``build(path)`` the first time it is asked for."""
-    key = (spark.sparkContext.applicationId, purpose, inputs)
+    """Read the table built for ``purpose`` from the tables at ``inputs`` in this
+    application. ``build(path)`` builds it the first time it is asked for, and again
+    once any file of the inputs has changed."""
+    key = (spark.sparkContext.applicationId, purpose, inputs, tuple(_files_state(spark, path) for path in inputs))
     with _LOCK:
         path = _BUILT.get(key)
         if path is None:

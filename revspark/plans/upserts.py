@@ -8,16 +8,10 @@ from revspark.plans import inputs
 from revspark.plans.storage import new_table_path
 from revspark.streaming import upsert
 
-# Row budget of one merge when catching up on many landed days at once.
-MAX_ROWS_PER_MERGE = 5_000_000
-
 
 def review_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every landed day of reviews, oldest first, into a new keyed review
-    table, and return the table: one row per review key, the newest landed
-    version winning."""
+    """Merge every landed day of reviews into a new keyed review table, and return
+    the table: one row per review key, the newest landed version winning."""
     table = new_table_path(spark, "review-upserts")
-    reviews = inputs.reviews(spark, data_dir)
-    upsert.create_upsert_table(spark, table)
-    upsert.merge_all_landed(spark, reviews, table, MAX_ROWS_PER_MERGE)
+    upsert.merge_all_landed(inputs.reviews(spark, data_dir), table)
     return upsert.upserted_reviews(spark, table)

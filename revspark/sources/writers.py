@@ -27,12 +27,8 @@ def write_table(
 
 
 def write_report(report: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> str:
-    """Write a small report as one file (CSV gets a header line).
-
-    Reports are aggregates with a bounded number of rows (top-k lists, one row
-    per band, store or category), so they are coalesced into one file.
-    """
-    writer = report.coalesce(1).write.format(fmt).mode(mode)
+    """Write a report (CSV gets a header line), in as many files as it needs."""
+    writer = report.write.format(fmt).mode(mode)
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)

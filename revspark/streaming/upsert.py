@@ -1,24 +1,21 @@
 """Merge landed days of reviews into a review table keyed by review key, the
 newest landed version winning.
 
-Each landed day (UTC date of ``landed_at``) is one batch. Per review key the
-row with the greatest ``landed_at`` wins; equal landing times fall back to the
-best rating, helpful votes and verified flag, NULLs last, then to category,
-title and text so that the winner is always one definite row. The winner is
-the maximum of a total order, so merging a day twice changes nothing and
-merging day by day equals merging everything at once.
+Each landed day (UTC date of ``landed_at``) is one batch and has a folder of its
+own in the table, so a merge writes only the rows of its day and a rerun replaces
+just that folder: no stored row of another day is ever touched. The table's
+current rows are the best version per review key over all folders: the greatest
+``landed_at``, then the best rating, helpful votes and verified flag, NULLs last,
+then category, title and text, so that the winner is always one definite row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revspark.operators import cleaning
 from revspark.schemas import REVIEW_KEY
-from revspark.streaming.ingest import ReviewLayout
-from revspark.streaming.merge import create_keyed_table, merge_best, read_keyed_table, table_layout
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -35,22 +32,6 @@ UPSERT_COLUMNS = (
     "landed_at",
 )
 
-UPSERT_TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("parent_asin", T.StringType()),
-        T.StructField("timestamp", T.LongType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("helpful_vote", T.LongType()),
-        T.StructField("verified_purchase", T.BooleanType()),
-        T.StructField("source_category", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("review_period", T.LongType()),
-    ]
-)
-
 
 def newest_first() -> tuple[Column, ...]:
     return (
@@ -68,67 +49,26 @@ def landed_day(landed_at: Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
-def create_upsert_table(spark: SparkSession, path: str, layout: ReviewLayout | None = None) -> None:
-    layout = layout or ReviewLayout()
-    create_keyed_table(spark, path, UPSERT_TABLE_SCHEMA, REVIEW_KEY, "review_period", layout.describe())
-
-
-def upsert_rows(reviews: DataFrame, layout: ReviewLayout) -> DataFrame:
-    """Valid rows in the stored layout."""
-    valid = cleaning.valid_reviews(reviews)
-    return valid.select(*UPSERT_COLUMNS, layout.partition().alias("review_period"))
+def _write_days(reviews: DataFrame, table_path: str) -> None:
+    valid = cleaning.valid_reviews(reviews).where(F.col("landed_at").isNotNull())
+    rows = valid.select(*UPSERT_COLUMNS, landed_day(F.col("landed_at")).alias("landed_day"))
+    # Rebalancing keeps a day in few files, yet splits a day with very many rows.
+    writer = rows.hint("rebalance", "landed_day").write.partitionBy("landed_day")
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(table_path)
 
 
-def merge_landed_days(spark: SparkSession, reviews: DataFrame, table_path: str, first_day: int, last_day: int) -> list:
-    """Merge the reviews landed on days ``first_day`` to ``last_day`` (days since
-    the epoch, inclusive) into the table."""
-    day = landed_day(F.col("landed_at"))
-    batch = reviews.where((day >= first_day) & (day <= last_day))
-    layout = ReviewLayout.parse(table_layout(spark, table_path))
-    return merge_best(spark, upsert_rows(batch, layout), table_path, REVIEW_KEY, newest_first())
+def merge_landed_day(reviews: DataFrame, table_path: str, day: int) -> None:
+    """Merge the reviews of one landed day (days since the epoch); a rerun is a no-op."""
+    start, end = (F.timestamp_micros(F.lit(d * MICROS_PER_DAY)) for d in (day, day + 1))
+    _write_days(reviews.where((F.col("landed_at") >= start) & (F.col("landed_at") < end)), table_path)
 
 
-def merge_landed_day(spark: SparkSession, reviews: DataFrame, table_path: str, day: int) -> list:
-    """Merge the reviews of one landed day into the table; a rerun is a no-op."""
-    return merge_landed_days(spark, reviews, table_path, day, day)
-
-
-def landing_schedule(reviews: DataFrame, max_rows_per_merge: int) -> list[tuple[int, int]]:
-    """Consecutive runs of landed days, oldest first, each run holding at most
-    ``max_rows_per_merge`` rows unless a single day alone holds more.
-
-    A daily job merges one day; catching up on a backlog merges consecutive days
-    together within the row budget, which gives the same table because the
-    merge is order-independent. Only one count per landed day reaches the
-    driver."""
-    counts = (
-        reviews.where(F.col("landed_at").isNotNull())
-        .groupBy(landed_day(F.col("landed_at")).alias("day"))
-        .count()
-        .orderBy("day")
-        .collect()
-    )
-    runs: list[tuple[int, int]] = []
-    start = end = None
-    rows = 0
-    for r in counts:
-        if start is not None and rows + r["count"] > max_rows_per_merge:
-            runs.append((start, end))
-            start, rows = None, 0
-        if start is None:
-            start = r["day"]
-        end = r["day"]
-        rows += r["count"]
-    if start is not None:
-        runs.append((start, end))
-    return runs
-
-
-def merge_all_landed(spark: SparkSession, reviews: DataFrame, table_path: str, max_rows_per_merge: int) -> None:
-    """Merge every landed day into the table, oldest first."""
-    for first_day, last_day in landing_schedule(reviews, max_rows_per_merge):
-        merge_landed_days(spark, reviews, table_path, first_day, last_day)
+def merge_all_landed(reviews: DataFrame, table_path: str) -> None:
+    """Merge every landed day, each into its own folder, in one job."""
+    _write_days(reviews, table_path)
 
 
 def upserted_reviews(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_keyed_table(spark, table_path).select(*UPSERT_COLUMNS)
+    """The current version of every review in the table."""
+    stored = spark.read.parquet(table_path).select(*UPSERT_COLUMNS)
+    return cleaning.keep_best_per_key(stored, list(REVIEW_KEY), newest_first())

@@ -23,31 +23,38 @@ def _brute_force(reviews):
 
 
 def test_day_by_day_equals_all_at_once_and_brute_force(spark, odd):
-    reviews = spark.read.parquet(f"{odd}/reviews.parquet")
-    per_day = _fresh(spark)
-    upsert.create_upsert_table(spark, per_day)
-    # A small row budget forces many separate merges.
-    upsert.merge_all_landed(spark, reviews, per_day, 400)
-    at_once = _fresh(spark)
-    upsert.create_upsert_table(spark, at_once)
-    upsert.merge_all_landed(spark, reviews, at_once, 10**9)
+    reviews = spark.read.parquet(f"{odd}/reviews.parquet").where("landed_at >= '2021-01-01' AND landed_at < '2021-02-15'")
+    days = [r[0] for r in reviews.select(upsert.landed_day(F.col("landed_at")).alias("d")).distinct().orderBy("d").collect()]
+    assert len(days) > 3
+    per_day, at_once = _fresh(spark), _fresh(spark)
+    for day in days:
+        upsert.merge_landed_day(reviews, per_day, day)
+    upsert.merge_all_landed(reviews, at_once)
     a = sorted(rows_of_spark(upsert.upserted_reviews(spark, per_day)), key=repr)
     b = sorted(rows_of_spark(upsert.upserted_reviews(spark, at_once)), key=repr)
     c = sorted(rows_of_spark(_brute_force(reviews)), key=repr)
     assert a == b == c
-    assert len(upsert.landing_schedule(reviews, 400)) > 5
 
 
-def test_rerun_of_a_day_is_a_no_op(spark, sf001):
-    reviews = spark.read.parquet(f"{sf001}/reviews.parquet")
+def test_rerun_of_a_day_restores_it_and_changes_nothing_else(spark):
+    rows = [
+        ("u1", "p1", 1, 4.0, "t", "old", 0, True, "c", "2024-01-01 10:00:00"),
+        ("u1", "p1", 1, 5.0, "t", "new", 3, True, "c", "2024-01-02 10:00:00"),
+        ("u2", "p1", 2, 3.0, "t", "kept", 0, None, "c", "2024-01-01 11:00:00"),
+        ("u3", "p1", 2, 9.0, "t", "invalid", 0, None, "c", "2024-01-02 11:00:00"),
+    ]
+    reviews = spark.createDataFrame(rows, "user_id string, parent_asin string, timestamp long, rating double, title string, text string, helpful_vote long, verified_purchase boolean, source_category string, landed_at string").withColumn("landed_at", F.to_timestamp("landed_at"))
     table = _fresh(spark)
-    upsert.create_upsert_table(spark, table)
-    upsert.merge_all_landed(spark, reviews, table, 10**9)
-    before = sorted(rows_of_spark(upsert.upserted_reviews(spark, table)), key=repr)
-    day = reviews.select(upsert.landed_day(F.col("landed_at")).alias("d")).agg(F.max("d")).first()[0]
-    upsert.merge_landed_day(spark, reviews, table, day)
-    after = sorted(rows_of_spark(upsert.upserted_reviews(spark, table)), key=repr)
-    assert before == after
+    upsert.merge_all_landed(reviews, table)
+    texts = lambda: sorted(r.text for r in upsert.upserted_reviews(spark, table).collect())
+    assert texts() == ["kept", "new"]
+    # A merge stopped half way: the second day's folder holds nothing yet.
+    second = spark.read.parquet(table).agg(F.max("landed_day")).first()[0]
+    upsert.merge_landed_day(reviews.withColumn("text", F.lit("half")), table, second)
+    assert texts() == ["half", "kept"]
+    for _ in range(2):
+        upsert.merge_landed_day(reviews, table, second)
+        assert texts() == ["kept", "new"]
 
 
 def test_registered_job_keys_are_unique(spark, sf001):
