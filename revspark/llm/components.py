@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revspark.plans.storage import checkpoint_root
+from revspark.plans.storage import checkpoint_root, new_table_path
 
 
 def kept(frame: DataFrame) -> DataFrame:
@@ -14,6 +14,13 @@ def kept(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """The rows as a table in the shared folder. Its size is known, so Spark broadcasts it if it is small."""
+    path = new_table_path(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _hang_on_smallest(links: DataFrame) -> DataFrame:
     """Link every node's neighbours to the smallest of them all. Takes and returns (a, b) with a > b."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

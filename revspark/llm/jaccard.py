@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revspark.llm.chunks import CHUNK_BYTES, answers_of, ask, corpus_counts, gather_chunks, pack_keys, unpack_keys, with_answers
-from revspark.llm.components import components, kept
+from revspark.llm.components import components, kept, stored
 from revspark.llm.words import combine, fingerprints, split_words, window_fingerprints, window_starts
 
 _SHORT = np.uint64(0xA0761D6478BD642F)
@@ -112,7 +112,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                         found.append(i)
             yield batch.select([0, 1]).take(pa.array(found, pa.int64()))
 
-    side = sets.select("id", "heads", "shingles")
+    # Only sets of a pair move, and none move to find them while the pairs are few.
+    pairs = stored(pairs, "similar-pairs")
+    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    side = sets.select("id", "heads", "shingles").join(ends, "id", "left_semi")
     both = pairs.join(side.toDF("a", "heads_a", "set_a"), "a").join(side.toDF("b", "heads_b", "set_b"), "b")
     return both.select("a", "b", "heads_a", "heads_b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 

@@ -149,7 +149,8 @@ def learn_proposals(docs: DataFrame, *, text_col: str = "text") -> list[int]:
     """The combinations of features whose proposals count as personal data.
 
     Proposals that a fixed pattern confirms are the positive examples. The threshold is
-    the lowest at which at least nine in ten of the accepted ones are confirmed.
+    the lowest at which at least nine in ten of the accepted ones are confirmed, and no
+    combination is accepted that is more likely not personal data.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     known = F.concat(*(base_spans(text, kind) for kind in PROPOSALS))
@@ -162,9 +163,9 @@ def learn_proposals(docs: DataFrame, *, text_col: str = "text") -> list[int]:
     accepted: list[int] = []
     wrong = right = 0
     ranked = sorted(boosted_scores(counts).items(), key=lambda item: -item[1])
-    for i, (code, _) in enumerate(ranked):
+    for i, (code, score) in enumerate(ranked):
         wrong, right = wrong + counts[code][0], right + counts[code][1]
-        if right >= SMALLEST_PRECISION * (wrong + right):
+        if score > 0.5 and right >= SMALLEST_PRECISION * (wrong + right):
             accepted = [c for c, _ in ranked[: i + 1]]
     return accepted
 
