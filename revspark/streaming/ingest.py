@@ -32,6 +32,7 @@ from revspark.streaming.merge import create_keyed_table, hash_bucket, merge_best
 
 MILLIS_PER_DAY = 86_400_000
 PRODUCT_BUCKETS = 64
+NO_PERIOD = -1_000_000
 
 
 @dataclass(frozen=True)
@@ -40,17 +41,17 @@ class ReviewLayout:
     review time, each split into ``buckets`` hash buckets of the review key.
 
     The partition is a function of the review key, so every copy of a key
-    shares one partition and a merge rewrites only the partitions its batch
-    touches. Coarse periods suit small tables; a large table wants partitions
-    of a few gigabytes, e.g. one-day periods split into 64 buckets, so that a
-    late row rewrites a small slice instead of a month of reviews.
+    shares one partition. Coarse periods suit small tables; a large table wants
+    partitions of a few gigabytes, e.g. one-day periods split into 64 buckets, so
+    that a late row refreshes the reports of a small slice, not of a month.
     """
 
     period_days: int = 30
     buckets: int = 1
 
     def partition(self) -> Column:
-        period = F.floor(F.col("timestamp") / F.lit(MILLIS_PER_DAY * self.period_days))
+        # Reviews without a time share a period of their own, so buckets split them too.
+        period = F.coalesce(F.floor(F.col("timestamp") / F.lit(MILLIS_PER_DAY * self.period_days)), F.lit(NO_PERIOD))
         if self.buckets == 1:
             return period
         return period * F.lit(self.buckets) + hash_bucket(REVIEW_KEY, self.buckets)
@@ -110,9 +111,12 @@ def merge_reviews(spark: SparkSession, batch: DataFrame, table_path: str) -> lis
     """Merge one batch of raw review rows into the review table, partitioned
     the way the table was created."""
     layout = ReviewLayout.parse(table_layout(spark, table_path))
-    return merge_best(
-        spark, review_updates(batch, layout), table_path, REVIEW_KEY, cleaning.review_survivor_order()
-    )
+    return merge_best(spark, review_updates(batch, layout), table_path, REVIEW_KEY)
+
+
+def review_table(spark: SparkSession, table_path: str, periods: list | None = None) -> DataFrame:
+    """The current reviews of the table, or of some of its partitions."""
+    return read_keyed_table(spark, table_path, cleaning.review_survivor_order(), periods)
 
 
 def clean_reviews_of(table: DataFrame, with_period: bool = False) -> DataFrame:
@@ -144,7 +148,7 @@ def start_review_stream(
 
     Progress is kept in ``checkpoint_path``: after a stop, a restart resumes
     with the files not yet committed, and a batch that was cut short is
-    replayed, which the idempotent merge makes harmless. ``after_merge`` is
+    replayed, which changes no current row. ``after_merge`` is
     called with (spark, table_path, batch_id, touched partitions) once the
     batch is merged, to refresh reports derived from the table.
     """
@@ -166,7 +170,7 @@ def start_review_stream(
 
 
 def clean_review_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return clean_reviews_of(read_keyed_table(spark, table_path))
+    return clean_reviews_of(review_table(spark, table_path))
 
 
 # ------------------------------------------------------------------- products
@@ -186,7 +190,7 @@ def create_product_table(spark: SparkSession, path: str) -> None:
 
 
 def merge_products(spark: SparkSession, lines: DataFrame, table_path: str) -> list:
-    return merge_best(spark, product_updates(lines), table_path, ["parent_asin"], cleaning.product_survivor_order())
+    return merge_best(spark, product_updates(lines), table_path, ["parent_asin"])
 
 
 def start_product_stream(
@@ -230,7 +234,7 @@ def product_dimension_of(table: DataFrame) -> DataFrame:
 
 
 def product_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return product_dimension_of(read_keyed_table(spark, table_path))
+    return product_dimension_of(read_keyed_table(spark, table_path, cleaning.product_survivor_order()))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -1,16 +1,17 @@
-"""Keyed upsert of a batch into a partitioned Parquet table.
+"""Keyed tables that grow by batches and never lose a stored row.
 
-The table is partitioned by a column that is a function of the key (review
-day for reviews, a hash bucket for products), so every copy of a key lives in
-one partition. A merge reads only the partitions the batch touches, keeps the
-best row per key over the old rows and the batch, stores that result with a
-reliable ``checkpoint()`` (so the write no longer depends on the files it
-replaces) and swaps the touched partitions in with Spark's dynamic partition
-overwrite. Partitions the batch does not touch are never read or written.
+A merge only adds files: it appends the rows of its batch and leaves all stored
+files as they are. The current table is the best row per key over everything
+stored. A batch that was cut short and is replayed stores some rows twice, which
+changes no best row, so a stop at any moment loses and doubles nothing.
+
+The table is partitioned by a column that is a function of the key (a period of
+review time, or a hash bucket), so every copy of a key lies in one partition and a
+reader of some partitions reads and compares only these. ``rewrite_keyed_table``
+stores the current rows alone in a new table, for when outdated copies pile up.
 
 The table carries a small ``_keyed_table`` description (key columns and
-partition column); a merge refuses a folder that does not carry one, so it can
-only ever rewrite a table that a merge created.
+partition column); a merge refuses a folder that does not carry one.
 """
 
 from __future__ import annotations
@@ -65,45 +66,43 @@ def table_layout(spark: SparkSession, path: str) -> str:
     return _description(spark, path)["layout"] or ""
 
 
-def read_keyed_table(spark: SparkSession, path: str, description=None) -> DataFrame:
-    """The current rows of a keyed table."""
-    info = description or _description(spark, path)
-    schema = T.StructType.fromJson(json.loads(info["schema"]))
-    return spark.read.schema(schema).parquet(path)
+def read_keyed_table(
+    spark: SparkSession, path: str, order: Sequence[Column], partitions: Sequence | None = None
+) -> DataFrame:
+    """The current rows of a keyed table: per key, the first stored row under ``order``.
 
+    With ``partitions``, only rows of these partition values (None for NULL) are read."""
+    info = _description(spark, path)
+    stored = spark.read.schema(T.StructType.fromJson(json.loads(info["schema"]))).parquet(path)
+    if partitions is not None:
+        part = F.col(info["partition_column"])
+        wanted = part.isin([v for v in partitions if v is not None])
+        stored = stored.where(wanted | part.isNull() if None in partitions else wanted)
+    return keep_best_per_key(stored, info["keys"].split(","), order)
 
-def merge_best(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    order: Sequence[Column],
-) -> list:
-    """Merge ``updates`` into the keyed table at ``path``: per key, the first row
-    under ``order`` among the stored row and the batch wins. Returns the touched
-    partition values."""
+
+def _append(rows: DataFrame, path: str, part: str) -> None:
+    # Rebalancing keeps a partition's rows in few files, yet splits very many.
+    rows.hint("rebalance", part).write.mode("append").partitionBy(part).parquet(path)
+
+
+def merge_best(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str]) -> list:
+    """Add the rows of a batch to the keyed table at ``path``. Returns the partition
+    values they belong to: bounded by the partitioning, never by the number of rows."""
     info = _description(spark, path)
     if info is None or info["keys"].split(",") != list(keys):
         raise ValueError(f"{path} is not a keyed table on {list(keys)}")
     part = info["partition_column"]
-    table = read_keyed_table(spark, path, info)
-    batch = updates.select(*table.columns)
-    # The distinct partition values of one batch: bounded by the partitioning
-    # (days of review time, or hash buckets), never by the number of rows.
+    batch = updates.select(*T.StructType.fromJson(json.loads(info["schema"])).names)
     touched = [r[0] for r in batch.select(part).distinct().collect()]
-    if not touched:
-        return []
-    has_null = any(v is None for v in touched)
-    values = [v for v in touched if v is not None]
-    in_touched = F.col(part).isin(values) if values else F.lit(False)
-    if has_null:
-        in_touched = in_touched | F.col(part).isNull()
-    current = table.where(in_touched)
-    merged = keep_best_per_key(current.unionByName(batch), keys, order).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(path)
-    )
+    if touched:
+        _append(batch, path, part)
     return touched
+
+
+def rewrite_keyed_table(spark: SparkSession, path: str, new_path: str, order: Sequence[Column]) -> None:
+    """Create a keyed table at ``new_path`` with only the current rows of the one at ``path``."""
+    info = _description(spark, path)
+    schema = T.StructType.fromJson(json.loads(info["schema"]))
+    create_keyed_table(spark, new_path, schema, info["keys"].split(","), info["partition_column"], info["layout"] or "")
+    _append(read_keyed_table(spark, path, order), new_path, info["partition_column"])

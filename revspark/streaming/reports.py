@@ -23,19 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revspark.schemas import ANALYTICS_COLUMNS
 from revspark.streaming import ingest
-from revspark.streaming.merge import read_keyed_table
 
 SECONDS_PER_DAY = 86400
 
 
-def analytics_of(spark: SparkSession, table_path: str, products: DataFrame) -> DataFrame:
-    """Analytics rows from the current review table and the fixed products."""
-    clean = ingest.clean_review_table(spark, table_path)
-    return clean.join(products, "parent_asin", "inner").select(*ANALYTICS_COLUMNS)
-
-
 @dataclass(frozen=True)
 class StreamingReport:
     """A report kept from per-period partial sums.
@@ -123,23 +115,19 @@ def start_report_stream(
         rows = ingest.clean_reviews_of(table, with_period=True)
         return _partials(rows.join(products, "parent_asin", "inner"), report.keys)
 
-    schema = partials_of(read_keyed_table(spark, table_path).limit(0)).schema
+    schema = partials_of(ingest.review_table(spark, table_path, [])).schema
     if not ingest.exists(spark, partials_path):
         spark.createDataFrame([], schema).write.partitionBy("review_period").parquet(partials_path)
 
     def refresh(spark: SparkSession, path: str, batch_id: int, touched: list) -> None:
         if touched:
-            periods = [p for p in touched if p is not None]
-            cond = F.col("review_period").isin(periods) if periods else F.lit(False)
-            if len(periods) < len(touched):
-                cond = cond | F.col("review_period").isNull()
-            changed = partials_of(read_keyed_table(spark, path).where(cond))
+            changed = partials_of(ingest.review_table(spark, path, touched))
             changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "review_period"
             ).parquet(partials_path)
         partials = spark.read.schema(schema).parquet(partials_path)
         out = report.finish(_totals(partials, report.keys))
-        out.coalesce(1).write.mode("overwrite").parquet(f"{report_root}/batch={batch_id}")
+        out.write.mode("overwrite").parquet(f"{report_root}/batch={batch_id}")
 
     return ingest.start_review_stream(
         spark, landing_dir, table_path, checkpoint_path, refresh, max_files_per_trigger=max_files_per_trigger
@@ -190,11 +178,9 @@ def start_daily_window_stream(
     partitions of the review table."""
 
     def refresh(spark: SparkSession, path: str, batch_id: int, touched: list) -> None:
-        periods = [p for p in touched if p is not None]
-        if not periods:
+        if not touched:
             return
-        table = read_keyed_table(spark, path).where(F.col("review_period").isin(periods))
-        daily_activity(table).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        daily_activity(ingest.review_table(spark, path, touched)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "review_period"
         ).parquet(days_path)
 

@@ -10,6 +10,7 @@ from revspark.plans import inputs
 from revspark.plans.storage import checkpoint_root
 from revspark.streaming import ingest
 from revspark.streaming import reports as SR
+from revspark.streaming.merge import rewrite_keyed_table
 from tests.conftest import rows_of_spark
 
 FINE = ingest.ReviewLayout(period_days=90, buckets=4)
@@ -59,3 +60,19 @@ def test_review_stream_with_fine_layout_equals_batch(spark, odd):
     got = sorted(rows_of_spark(ingest.clean_review_table(spark, f"{work}/table")), key=repr)
     want = sorted(rows_of_spark(cleaning.clean_reviews(reviews)), key=repr)
     assert got == want
+
+
+def test_a_merge_stopped_half_way_and_replayed_loses_and_doubles_nothing(spark, odd):
+    reviews = inputs.reviews(spark, odd)
+    table = f"{_work(spark)}/table"
+    ingest.create_review_table(spark, table, FINE)
+    first = reviews.where(F.pmod(F.xxhash64("user_id", "timestamp"), F.lit(2)) == 0)
+    ingest.merge_reviews(spark, first, table)
+    # The second merge stops when only some of its files are stored, then runs again in full.
+    ingest.merge_reviews(spark, reviews.where("rating >= 4"), table)
+    ingest.merge_reviews(spark, reviews, table)
+    want = sorted(rows_of_spark(cleaning.clean_reviews(reviews)), key=repr)
+    assert sorted(rows_of_spark(ingest.clean_review_table(spark, table)), key=repr) == want
+    rewrite_keyed_table(spark, table, f"{table}-new", cleaning.review_survivor_order())
+    assert sorted(rows_of_spark(ingest.clean_review_table(spark, f"{table}-new")), key=repr) == want
+    assert spark.read.parquet(f"{table}-new").count() == len(want) < spark.read.parquet(table).count()
