@@ -17,7 +17,7 @@ def kept(frame: DataFrame) -> DataFrame:
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """The rows as a table in the shared folder. Its size is known, so Spark broadcasts it if it is small."""
     path = new_table_path(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -142,7 +142,7 @@ def similar_texts(
     origin of the others; what this connects needs no further comparison. The rest is
     compared with every text of another component under the same token.
     """
-    described = kept(shingle_sets(docs, shingle_words, percent, id_col, text_col, chunk_bytes))
+    described = stored(shingle_sets(docs, shingle_words, percent, id_col, text_col, chunk_bytes), "shingle-sets")
     digest = ["digest1", "digest2", "n_shingles"]
     classes = described.where("n_shingles > 0").groupBy(*digest).agg(F.min("id").alias("smallest"))
     described_heads = described.where("heads IS NOT NULL").withColumn("id", F.col("digest1"))
@@ -165,7 +165,7 @@ def similar_texts(
     tokens = kept(tokens.join(met, "token"))
     busy = tokens.select("id").distinct()
     sets = described_heads.select("id", "heads", "shingles").join(busy, "id", "left_semi")
-    sets = kept(sets.groupBy("id").agg(F.any_value(F.struct("heads", "shingles")).alias("one")).select("id", "one.*"))
+    sets = stored(sets.groupBy("id").agg(F.any_value(F.struct("heads", "shingles")).alias("one")).select("id", "one.*"), "busy-sets")
 
     # At the first token that two sets share, neither has more in common with the other
     # than what it holds from there on.
