@@ -57,6 +57,8 @@ class TextEncoder:
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._width = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self._width[list(ranks.values())] = [len(token) for token in ranks]
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array([by_id.get(i) for i in range(len(self._width))], pa.large_binary())
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text of any length."""
@@ -69,6 +71,13 @@ class TextEncoder:
         ]
         return np.concatenate(found) if found else np.zeros(0, dtype=np.uint32)
 
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids, without a detour through text; a null list has none."""
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int64())
+        tokens = pa.LargeListArray.from_arrays(offsets, self._tokens.take(lists.flatten()))
+        return pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+
     def encode_batch(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text has none."""
         texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -166,8 +175,8 @@ def decode_column(frame: DataFrame, ids: Column, rank_file: str) -> Column:
 
     @arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = rank_file_encoder(ranks.value).encoding
+        encoder = rank_file_encoder(ranks.value)
         for lists in batches:
-            yield pa.array([encoding.decode_bytes(one.values.to_pylist() if one.is_valid else []) for one in lists], pa.binary())
+            yield encoder.decode_batch(lists)
 
     return decode(ids)
