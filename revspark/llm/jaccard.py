@@ -21,6 +21,9 @@ from revspark.llm.components import components, kept, stored
 from revspark.llm.words import combine, fingerprints, split_words, window_fingerprints, window_starts
 
 _SHORT = np.uint64(0xA0761D6478BD642F)
+# How common a shingle is, is asked by the upper 48 bits of its hash, which makes the question a
+# third smaller. Shingles that agree in them count as equally common everywhere; any such order will do.
+_COARSE = np.uint64(0xFFFFFFFFFFFF0000)
 ORDERS = 3
 _SETS = (
     "id long, n_shingles long, digest1 long, digest2 long, shared long, common double, "
@@ -61,11 +64,11 @@ def shingle_sets(docs: DataFrame, size: int, percent: int, id_col: str, text_col
     inner = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
 
     def asked(documents: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return _distinct(_shingles(documents, size)[0])
+        return _distinct(_shingles(documents, size)[0] & _COARSE)
 
     def described(documents: pa.Table, answers: pa.Table) -> pa.Table:
         keys, owners = _shingles(documents, size)
-        distinct, times = _distinct(keys)
+        distinct, times = _distinct(keys & _COARSE)
         spread = np.repeat(answers_of(answers, distinct), times)  # texts with this shingle
         order = np.argsort(owners, kind="stable")
         keys, owners, spread = keys[order], owners[order], spread[order]
