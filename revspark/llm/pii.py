@@ -93,6 +93,16 @@ def base_spans(text: Column, kind: str) -> Column:
     return _matches(text, PATTERNS[kind], lambda *_: [F.lit(KINDS.index(kind)).alias("kind")], lambda hit: _is_valid(kind, hit))
 
 
+def _judged_spans(text: Column, kind: str) -> Column:
+    """Matches of a kind's fixed pattern that are valid or long enough to hold a proposal and more."""
+    return _matches(
+        text,
+        PATTERNS[kind],
+        lambda hit, *_: [F.lit(KINDS.index(kind)).alias("kind"), _is_valid(kind, hit).alias("valid")],
+        lambda hit: _is_valid(kind, hit) | (F.length(hit) > 11),
+    )
+
+
 def _proposals(text: Column) -> Column:
     """Proposed spans with their features as the bits of a number."""
 
@@ -148,18 +158,26 @@ def boosted_scores(counts: dict[int, tuple[int, int]]) -> dict[int, float]:
 def learn_proposals(docs: DataFrame, *, text_col: str = "text") -> list[int]:
     """The combinations of features whose proposals count as personal data.
 
-    Proposals that a fixed pattern confirms are the positive examples. The threshold is
-    the lowest at which at least nine in ten of the accepted ones are confirmed, and no
-    combination is accepted that is more likely not personal data.
+    Proposals that a fixed pattern confirms are the positive examples. A part of a longer
+    match is no example: the pattern judged the whole, and values that run together would
+    count as wrong. The threshold is the lowest at which at least nine in ten of the
+    accepted examples are confirmed, and no combination is accepted that is more likely
+    not personal data. The most likely combinations come first.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    known = F.concat(*(base_spans(text, kind) for kind in PROPOSALS))
+    known = F.concat(*(_judged_spans(text, kind) for kind in PROPOSALS))
     found = docs.where(text.rlike("[0-9]{2}")).select(_proposals(text).alias("proposals"), known.alias("known"))
-    rows = found.select(F.explode("proposals").alias("p"), "known").select(
+    rows = found.select(F.explode("proposals").alias("p"), "known")
+    same = lambda k: (k["start"] == F.col("p.start")) & (k["end"] == F.col("p.end"))
+    around = lambda k: (k["start"] <= F.col("p.start")) & (k["end"] >= F.col("p.end")) & ~same(k)
+    is_kind = lambda k: k["kind"] == F.col("p.kind")
+    rows = rows.select(
         F.col("p.code").alias("code"),
-        F.exists("known", lambda k: (k["start"] == F.col("p.start")) & (k["end"] == F.col("p.end")) & (k["kind"] == F.col("p.kind"))).alias("good"),
+        F.exists("known", lambda k: is_kind(k) & k["valid"] & same(k)).cast("long").alias("good"),
+        (~F.exists("known", lambda k: is_kind(k) & around(k))).cast("long").alias("judged"),
     )
-    counts = {r.code: (r.all - r.good, r.good) for r in rows.groupBy("code").agg(F.count("*").alias("all"), F.sum(F.col("good").cast("long")).alias("good")).collect()}
+    totals = rows.groupBy("code").agg(F.sum("judged").alias("judged"), F.sum("good").alias("good")).collect()
+    counts = {r.code: (r.judged - r.good, r.good) for r in sorted(totals)}
     accepted: list[int] = []
     wrong = right = 0
     ranked = sorted(boosted_scores(counts).items(), key=lambda item: -item[1])

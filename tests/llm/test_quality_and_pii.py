@@ -82,6 +82,16 @@ def test_spans_equal_plain_matching_and_joined_cards_are_added(spark):
     assert masked[TEXTS[3]] == "card [CARD] and 4111111111111112 and [CARD]."
 
 
+def test_cards_are_found_where_most_run_together(spark):
+    # Made-up card numbers: 3 stand alone, 200 are in lists, and half of the lists have a line number.
+    card = "4111111111111111"
+    texts = [f"paid with {card} today"] * 3 + [" ".join([card] * 10)] * 10 + [" ".join(["17", *[card] * 10])] * 10
+    docs = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    found = pii.with_spans(docs, pii.learn_proposals(docs))
+    masked = {r.text: r.masked for r in found.withColumn("masked", pii.masked(F.col("text"), F.col("spans"))).collect()}
+    assert masked == {t: t.replace(card, "[CARD]") for t in texts}
+
+
 def test_no_texts_have_no_personal_data(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert pii.with_spans(nothing, pii.learn_proposals(nothing)).count() == 0
