@@ -1,9 +1,9 @@
 """Finding and masking personal data with column expressions only.
 
 Fixed patterns find plain cases. They miss values that run together, such as two card
-numbers with a space between. Further generators propose such spans, which may
-overlap; boosted trees score each proposal by its format and its surroundings, and those
-above a calibrated threshold are added.
+numbers with a space between. Further generators propose a span wherever one can begin,
+so proposals may overlap; boosted trees score each by its format and its surroundings.
+Those above a calibrated threshold are added, the best of overlapping ones first.
 
 A proposal is described by a few yes-or-no features, so all proposals of a corpus
 come down to a count for each combination. The trees are grown from these counts,
@@ -29,7 +29,7 @@ PATTERNS = {
 }
 PROPOSALS = {
     "ip": r"(?=[0-9])(?<![0-9])[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}(?![0-9])",
-    "card": r"(?=[0-9])(?<![0-9])(?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{12,19})(?![0-9])",
+    "card": r"(?=[0-9])(?<![0-9])(?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}|[0-9]{12,19})(?![0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
 }
 SMALLEST_PRECISION = 0.9
@@ -60,14 +60,29 @@ def _is_valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def _matches(text: Column, pattern: str, describe: Callable[[Column, Column, Column], list[Column]], keep: Callable[[Column], Column]) -> Column:
-    """Matches of a pattern as structs of start, end and what ``describe(value, before, after)`` gives."""
-    parts = F.array(F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits")))
+def _matches(
+    text: Column,
+    pattern: str,
+    describe: Callable[[Column, Column, Column], list[Column]],
+    keep: Callable[[Column], Column],
+    overlapping: bool = False,
+) -> Column:
+    """Matches of a pattern as structs of start, end and what ``describe(value, before, after)`` gives.
+
+    With ``overlapping``, there is one for each place where the pattern matches; no two such
+    places may be neighbours, and ``after`` is a single character.
+    """
+    # Looking ahead for the value and taking one character leaves the rest to the next match.
+    search = rf"(?=({pattern})([\s\S]?))[\s\S]" if overlapping else pattern
+    extracted = lambda group: F.regexp_extract_all(text, F.lit(search), F.lit(group))
+    found = [F.split(text, search, -1).alias("gaps"), extracted(int(overlapping)).alias("hits")]
+    parts = F.array(F.struct(*found, *([extracted(2).alias("next")] if overlapping else [])))
+    taken = lambda hit: F.lit(1) if overlapping else F.length(hit)
 
     def placed(found: Column) -> Column:
         rows = F.transform(
             found["hits"],
-            lambda hit, i: F.struct(hit.alias("hit"), found["gaps"][i].alias("before"), found["gaps"][i + 1].alias("after")),
+            lambda hit, i: F.struct(hit.alias("hit"), found["gaps"][i].alias("before"), (found["next"][i] if overlapping else found["gaps"][i + 1]).alias("after")),
         )
 
         def row(at: Column, x: Column) -> Column:
@@ -79,7 +94,7 @@ def _matches(text: Column, pattern: str, describe: Callable[[Column, Column, Col
             rows,
             F.struct(F.lit(0).alias("at"), nothing.alias("out")),
             lambda state, x: F.struct(
-                (state["at"] + F.length(x["before"]) + F.length(x["hit"])).alias("at"),
+                (state["at"] + F.length(x["before"]) + taken(x["hit"])).alias("at"),
                 F.when(keep(x["hit"]), F.concat(state["out"], F.array(row(state["at"], x)))).otherwise(state["out"]).alias("out"),
             ),
             lambda state: state["out"],
@@ -116,17 +131,18 @@ def _proposals(text: Column) -> Column:
                 last.rlike(r"[\pL\pN_./=-]"),
                 next_.rlike(r"[\pL\pN_/=-]"),
                 value.rlike("[ ()-]"),
-                F.length(_digits(value)).isin(10, 11, 16),
+                F.length(_digits(value)).isin(10, 11, 15, 16),
+                F.lit(kind == "card") & value.rlike("^[3-6]"),  # as most card networks' numbers begin
             ]
             code = sum((bit.cast("int") * 2**i for i, bit in enumerate(bits)), F.lit(0))
             return [F.lit(KINDS.index(kind)).alias("kind"), code.alias("code")]
 
         return describe
 
-    return F.concat(*(_matches(text, pattern, features(kind), lambda _: F.lit(True)) for kind, pattern in PROPOSALS.items()))
+    return F.concat(*(_matches(text, pattern, features(kind), lambda _: F.lit(True), overlapping=True) for kind, pattern in PROPOSALS.items()))
 
 
-FEATURES = 7
+FEATURES = 8
 
 
 def boosted_scores(counts: dict[int, tuple[int, int]]) -> dict[int, float]:
@@ -180,7 +196,7 @@ def learn_proposals(docs: DataFrame, *, text_col: str = "text") -> list[int]:
     counts = {r.code: (r.judged - r.good, r.good) for r in sorted(totals)}
     accepted: list[int] = []
     wrong = right = 0
-    ranked = sorted(boosted_scores(counts).items(), key=lambda item: -item[1])
+    ranked = sorted(boosted_scores(counts).items(), key=lambda item: (-item[1], -item[0]))
     for i, (code, score) in enumerate(ranked):
         wrong, right = wrong + counts[code][0], right + counts[code][1]
         if score > 0.5 and right >= SMALLEST_PRECISION * (wrong + right):
@@ -188,11 +204,25 @@ def learn_proposals(docs: DataFrame, *, text_col: str = "text") -> list[int]:
     return accepted
 
 
+def _best_apart(proposals: Column, accepted: list[int]) -> Column:
+    """Accepted proposals without those that overlap a better one of their kind, or an earlier one as good."""
+    ranks = F.array(*map(F.lit, accepted))
+    ranked = F.transform(proposals, lambda p: F.struct(F.array_position(ranks, p["code"]).alias("rank"), p["start"], p["end"], p["kind"]))
+    ranked = F.array_sort(F.filter(ranked, lambda p: p["rank"] > 0))
+    clash = lambda p, q: (p["kind"] == q["kind"]) & (p["start"] < q["end"]) & (q["start"] < p["end"])
+    return F.aggregate(
+        ranked,
+        F.filter(ranked, lambda _: F.lit(False)),
+        lambda best, p: F.when(F.exists(best, lambda q: clash(p, q)), best).otherwise(F.concat(best, F.array(p))),
+    )
+
+
 def with_spans(docs: DataFrame, accepted: list[int], *, text_col: str = "text") -> DataFrame:
     """Add ``base`` and ``spans``: sorted arrays of (start, kind, end), kinds numbered as in ``KINDS``.
 
-    ``spans`` holds the base ones and accepted proposals that overlap none of them. A null
-    text has none. Columns of these names are replaced.
+    ``spans`` holds the base ones and accepted proposals that overlap none of them; of
+    proposals of one kind that overlap, the one with the better score. ``accepted`` has the
+    best combinations first. A null text has none. Columns of these names are replaced.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     ordered = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"])))
@@ -200,9 +230,10 @@ def with_spans(docs: DataFrame, accepted: list[int], *, text_col: str = "text")
     holds = {"email": text.contains("@"), "phone": text.contains("+"), "ip": text.rlike(r"[0-9]\.[0-9]"), "card": text.rlike("[0-9][ -]?[0-9]")}
     base = F.concat(*(F.when(holds[kind], base_spans(text, kind)).otherwise(nothing) for kind in KINDS))
     with_base = docs.withColumn("base", ordered(base))
-    is_accepted = lambda p: p["code"].isin(accepted) if accepted else F.lit(False)
     apart = lambda p: ~F.exists("base", lambda b: (b["start"] < p["end"]) & (p["start"] < b["end"]))
-    added = F.when(holds["card"], F.filter(_proposals(text), lambda p: is_accepted(p) & apart(p)))
+    if not accepted:
+        return with_base.withColumn("spans", F.col("base"))
+    added = F.when(holds["card"], _best_apart(F.filter(_proposals(text), apart), accepted))
     added = F.coalesce(ordered(added), F.slice("base", 1, 0))
     return with_base.withColumn("spans", F.array_sort(F.array_union("base", added)))
 

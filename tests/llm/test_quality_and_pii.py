@@ -92,6 +92,20 @@ def test_cards_are_found_where_most_run_together(spark):
     assert masked == {t: t.replace(card, "[CARD]") for t in texts}
 
 
+def test_cards_are_found_after_and_before_other_groups_of_digits(spark):
+    # Made-up numbers in the forms of cards; the first 16 digits of the second text pass the check-digit test too.
+    cards = ["4111 1111 1111 1111", "3782 822463 10005"]
+    expected = {
+        "2024 4111 1111 1111 1111": "2024 [CARD]",
+        "日 2010-4111-1111-1111-1111-2024": "日 2010-[CARD]-2024",
+        "2025 3782 822463 10005 17 1234": "2025 [CARD] 17 1234",
+        "2024 4111 1111 1111 1111 5500 0000 0000 0004 4111 1111 1111 1111": "2024 [CARD] [CARD] [CARD]",
+    } | {f"paid with {card} today": "paid with [CARD] today" for card in cards}
+    docs = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate([*expected] * 5)], SCHEMA)
+    found = pii.with_spans(docs, pii.learn_proposals(docs))
+    assert {r.text: r.masked for r in found.withColumn("masked", pii.masked(F.col("text"), F.col("spans"))).collect()} == expected
+
+
 def test_no_texts_have_no_personal_data(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert pii.with_spans(nothing, pii.learn_proposals(nothing)).count() == 0
