@@ -123,6 +123,16 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "heads_a", "heads_b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
+def main_components(sizes: DataFrame) -> DataFrame:
+    """The largest component under each token that several share.
+
+    Of equally large ones it is the one with the greatest id, whatever order the rows come in: the
+    choice may be computed more than once, and a pair is lost if the results differ.
+    """
+    largest = F.max(F.struct("size", "component"))["component"]
+    return sizes.groupBy("token").agg(largest.alias("main"), F.count("*").alias("parts")).where("parts > 1")
+
+
 def similar_texts(
     docs: DataFrame,
     *,
@@ -182,8 +192,7 @@ def similar_texts(
     joined = components(first)
     placed = tokens.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = placed.groupBy("token", "component").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("token").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    placed = placed.join(main, "token")
+    placed = placed.join(main_components(sizes), "token")
     outside = placed.where("component != main")
     others = placed.select("token", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("room").alias("other_room"), F.col("component").alias("other_component"), "main")
     rest = outside.drop("main").join(others, "token").where(

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from revspark.llm.components import components
-from revspark.llm.jaccard import similar_texts
+from revspark.llm.jaccard import main_components, similar_texts
 from tests.llm.corpus import SCHEMA, made_up_rows, words
 
 
@@ -56,3 +56,10 @@ def test_components_of_chains_stars_and_rings(spark):
     ring = [(200 + i, 200 + (i + 7) % 20) for i in range(20)]
     got = dict(map(tuple, components(spark.createDataFrame(chain + star + ring, "a long, b long")).collect()))
     assert got == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 130), 100), **dict.fromkeys(range(200, 220), 200)}
+
+
+def test_main_component_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(token, component, 1) for token in range(5) for component in (3, 9, 4)] + [(7, 1, 5)]
+    for order in (rows, rows[::-1], sorted(rows, key=lambda row: row[1])):
+        sizes = spark.createDataFrame(order, "token long, component long, size long").coalesce(1)
+        assert {(r.token, r.main) for r in main_components(sizes).collect()} == {(token, 9) for token in range(5)}
