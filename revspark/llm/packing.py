@@ -2,7 +2,7 @@
 
 Each task tokenizes its documents, cuts overlong ones into full windows and packs
 the remainders: longest first, each into the open window with the least room that
-still holds it. No document crosses the network, and a task holds a bounded
+still holds it. What lies in poorly filled windows is cut to fill whole ones. No document crosses the network, and a task holds a bounded
 number of remainders at a time.
 """
 
@@ -100,31 +100,42 @@ class _Packer:
             else:
                 self.left.append((doc_id, at // 4, total, part))
 
-    def pack_left(self) -> None:
+    def pack_left(self, last: bool = False) -> None:
+        """Pack the remainders; those that fill no window stay for the next call, unless it is the last."""
+        poor: list[tuple[int, int, int, bytes]] = []
         for window in best_fit_decreasing([len(piece[3]) // 4 for piece in self.left], self.capacity):
             pieces = [self.left[i] for i in window]
             filled = sum(len(piece[3]) // 4 for piece in pieces)
             if self.capacity - filled <= self.max_padding:
                 self._emit(pieces, filled)
             else:
-                self._emit_unpadded(pieces, filled)
-        self.left = []
-
-    def _emit_unpadded(self, pieces: list[tuple], filled: int) -> None:
-        """Write a poorly filled window as sequences whose lengths are powers of two."""
-        pieces = pieces[::-1]
-        for bit in reversed(range(filled.bit_length())):
-            room = filled & (1 << bit)
-            part = []
-            while room:
-                doc_id, start, total, ids = pieces.pop()
-                if len(ids) > 4 * room:
-                    pieces.append((doc_id, start + room, total, ids[4 * room :]))
-                    ids = ids[: 4 * room]
-                part.append((doc_id, start, total, ids))
-                room -= len(ids) // 4
-            if part:
-                self._emit(part, filled & (1 << bit))
+                poor += pieces
+        poor.reverse()
+        size = sum(len(piece[3]) // 4 for piece in poor)
+        while size >= self.capacity:
+            self._emit(self._cut(poor, self.capacity), self.capacity)
+            size -= self.capacity
+        self.left = [] if last else poor[::-1]
+        if last and self.capacity - size <= self.max_padding:
+            self._emit(poor[::-1], size)
+        elif last:
+            # The last window becomes sequences whose lengths are powers of two.
+            for bit in reversed(range(size.bit_length())):
+                if size & (1 << bit):
+                    self._emit(self._cut(poor, 1 << bit), 1 << bit)
+
+    @staticmethod
+    def _cut(pieces: list[tuple], room: int) -> list[tuple]:
+        """Remove pieces of ``room`` tokens from the end of the list, cutting the last one taken."""
+        part = []
+        while room:
+            doc_id, start, total, ids = pieces.pop()
+            if len(ids) > 4 * room:
+                pieces.append((doc_id, start + room, total, ids[4 * room :]))
+                ids = ids[: 4 * room]
+            part.append((doc_id, start, total, ids))
+            room -= len(ids) // 4
+        return part
 
     def _emit(self, pieces: list[tuple], filled: int) -> None:
         offset = 0
@@ -159,8 +170,8 @@ def pack_documents(
     row per piece: its document and place there, its ``ids`` (little-endian unsigned
     32-bit), its sequence, its offset there and the tokens in that sequence. A loader
     pads sequences to ``capacity``, except those whose length is a power of two.
-    Windows that would need more than ``max_padding`` are written in power-of-two
-    lengths instead.
+    Documents in windows that would need more than ``max_padding`` are cut to fill whole
+    ones; only what a task has left in the end is written in power-of-two lengths.
 
     A null or empty text is a document of ``end_id`` alone. Null and repeated ids
     are packed like any other, row by row; no rows give no sequences. Columns other
@@ -179,7 +190,7 @@ def pack_documents(
                     packer.pack_left()
                 if packer.size > 1 << 24:
                     yield from packer.batches()
-        packer.pack_left()
+        packer.pack_left(last=True)
         yield from packer.batches()
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(pack, PIECE_SCHEMA)

@@ -84,6 +84,16 @@ def test_every_token_lies_in_one_piece_and_sequences_are_gapless(spark, folder,
     assert padding <= 64 * len(sequences)
 
 
+def test_documents_of_more_than_half_a_window_fill_whole_windows(spark, folder):
+    docs = spark.createDataFrame([(i, "the " * 600, "", 0) for i in range(40)], SCHEMA).coalesce(1)
+    pieces = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.json"), pieces_at_once=15).collect()
+    assert all(550 < p.doc_tokens < 700 for p in pieces)
+    total = sum(p.length for p in pieces)
+    assert total == sum({p.doc_id: p.doc_tokens for p in pieces}.values())
+    lengths = {p.sequence_id: p.sequence_length for p in pieces}
+    assert sum(length == 1024 for length in lengths.values()) == total // 1024
+
+
 def test_no_documents_give_no_sequences(spark, folder):
     assert pack_documents(spark.createDataFrame([], SCHEMA), os.path.join(folder, "byte_bpe_50k.json")).count() == 0
 
