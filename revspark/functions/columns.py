@@ -51,10 +51,10 @@ def rounded_mean(c: Column, places: int) -> Column:
     depend on the order in which partitions are added up: a mean of exactly
     3.925 rounds to 3.93 on every run, where a floating-point sum can land on
     either side of the tie. A NaN among the values makes the mean NaN; a value
-    too large for the decimals leaves it to floating-point arithmetic.
+    or sum too large for the decimals leaves it to floating-point arithmetic.
     """
     too_large = F.max((F.abs(c) >= 1e19).cast("int")) == 1
-    exact = F.round(F.avg(F.when(~F.isnan(c), c).try_cast("decimal(38,18)")), places).cast("double")
+    exact = F.round(F.try_avg(F.when(~F.isnan(c), c).try_cast("decimal(38,18)")), places).cast("double")
     has_nan = F.max(F.isnan(c).cast("int")) == 1
     plain = F.round(F.avg(c.cast("double")), places)
-    return F.when(has_nan, F.lit(float("nan"))).when(too_large, plain).otherwise(exact)
+    return F.when(has_nan, F.lit(float("nan"))).when(too_large, plain).otherwise(F.coalesce(exact, plain))

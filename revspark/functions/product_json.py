@@ -26,10 +26,12 @@ def is_complete_json_object(value: Column) -> Column:
     """True when the text is exactly one JSON object, white space around it aside.
 
     The key functions stop at the end of the first object. Wrapped between two
-    fields of another one, text that goes on after it breaks or adds to these.
+    fields of another one, text that goes on after it breaks or adds to these; as
+    the only element of an array, it may neither close that array nor add to it.
     """
     wrapped = F.json_object_keys(F.concat(F.lit('{"a":'), value, F.lit(',"b":1}')))
-    return (F.json_object_keys(value).isNotNull() & (wrapped == F.array(F.lit("a"), F.lit("b")))).eqNullSafe(F.lit(True))
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return (F.json_object_keys(value).isNotNull() & (wrapped == F.array(F.lit("a"), F.lit("b"))) & alone).eqNullSafe(F.lit(True))
 
 
 def plain_double(text: Column) -> Column:

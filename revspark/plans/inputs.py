@@ -1,7 +1,9 @@
 """The raw inputs of a data folder, read with explicit schemas.
 
 A data folder holds ``reviews``, ``product_lines`` and ``category_files``, each
-stored as Parquet (``<folder>/<name>.parquet``).
+stored as Parquet (``<folder>/<name>.parquet``); ``plans.landing`` makes such a folder
+from the original category files. It may also hold a second delivery, ``new_reviews`` and
+``new_product_lines``.
 """
 
 from __future__ import annotations
@@ -25,3 +27,9 @@ def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_category_files(spark, table_path(data_dir, "category_files"))
+
+
+def second_delivery(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Reviews and metadata lines of the second delivery, in the form of the first ones."""
+    lines = read_product_lines(spark, table_path(data_dir, "new_product_lines"))
+    return read_reviews(spark, table_path(data_dir, "new_reviews")), lines

@@ -43,10 +43,11 @@ def new_table_path(spark: SparkSession, purpose: str) -> str:
 
 
 def _files_state(spark: SparkSession, path: str) -> tuple:
-    """Rows, files, sizes and latest change of a stored table."""
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    state = files.agg(F.count("*"), F.count_distinct("file_path"), F.sum("file_size"), F.max("file_modification_time"))
-    return tuple(state.first())
+    """Number, size and latest change of a stored table's files, from their listing alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    # Without their content, files cost next to nothing, so few tasks do for any number.
+    listed = files.select("length", "modificationTime").coalesce(8)
+    return tuple(listed.agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first())
 
 
 def built_table(spark: SparkSession, purpose: str, inputs: tuple, build) -> DataFrame:

@@ -1,13 +1,19 @@
 """Reviewer, product and store signals on small cases worked out by hand."""
 
+import random
+from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from revspark.functions.columns import rounded_mean
 from revspark.functions.product_json import is_complete_json_object
-from revspark.operators import behaviour
-from revspark.plans import analytics
+from revspark.operators import behaviour, together
+from revspark.plans import analytics, behaviour_sql
+from revspark.plans import behaviour as plans
+from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
 
 def test_top_reviewers_share(spark):
@@ -35,9 +41,10 @@ def test_bursts_are_judged_against_the_weeks_before(spark):
 
 
 def test_huge_values_count_in_rounded_means(spark):
-    frame = spark.createDataFrame([("a", 4.0), ("a", 1e30), ("b", 3.92), ("b", 3.93), ("c", None)], "k string, x double")
+    rows = [("a", 4.0), ("a", 1e30), ("b", 3.92), ("b", 3.93), ("c", None)] + [("d", 5e18)] * 100
+    frame = spark.createDataFrame(rows, "k string, x double")
     got = dict(map(tuple, frame.groupBy("k").agg(rounded_mean(F.col("x"), 2)).collect()))
-    assert got == {"a": 5e29, "b": 3.93, "c": None}
+    assert got == {"a": 5e29, "b": 3.93, "c": None, "d": 5e18}
 
 
 def test_one_complete_json_object(spark):
@@ -58,3 +65,70 @@ def test_reports_follow_replaced_inputs(spark, sf001, sf0001, tmp_path):
     for source in (sf0001, sf001):
         expected = land(source)
         assert analytics.analytics_table_build(spark, folder).count() == expected
+
+
+def test_reviewers_who_come_back(spark):
+    rows = [("a", "2020-11-30 23:59:59"), ("a", "2021-01-01 00:00:00"), ("a", "2021-01-05 00:00:00"), ("b", "2020-11-01 00:00:00")]
+    rows += [("c", "2021-01-31 12:00:00"), (None, "2020-11-30 00:00:00"), ("d", None)]
+    frame = spark.createDataFrame(rows, "user_id string, at string").withColumn("review_timestamp", F.to_timestamp("at"))
+    got = behaviour.reviewer_retention(frame)
+    november, january = datetime(2020, 11, 1), datetime(2021, 1, 1)
+    assert sorted(map(tuple, got.collect())) == [(november, 0, 2, 2, 1.0), (november, 2, 2, 1, 0.5), (january, 0, 1, 1, 1.0)]
+
+
+def test_retention_adds_up(spark, sf001):
+    rows = analytics.analytics_table(spark, sf001).cache()
+    got = behaviour.reviewer_retention(rows)
+    first = got.where("months_later = 0").agg(F.sum("starters"), F.min("active_share"), F.max("active_share")).first()
+    people = rows.where("user_id is not null and review_timestamp is not null").select("user_id").distinct().count()
+    assert tuple(first) == (people, 1.0, 1.0)
+    rows.unpersist()
+
+
+def test_words_of_bad_reviews(spark):
+    # Made-up reviews: markup and digits part words, case and repeats don't count.
+    rows = [
+        ("Hair", "Low", "Broken BROKEN<br />comb, élan"),
+        ("Hair", "Low", "broken <b class='x'>again</b> comb2go"),
+        ("Hair", "High", "Comb fine"),
+        ("Hair", "Medium", "comb ÉLAN"),
+        ("Hair", "Low", "No review text"),
+        ("Only bad", "Low", "broken"),
+    ]
+    frame = spark.createDataFrame(rows, "main_category string, rating_bin string, review_text string")
+    got = [tuple(row) for row in behaviour.complaint_words(frame, words=3).orderBy("rank").collect()]
+    assert got == [("Hair", 1, "broken", 1.0, 0.0, 1.0), ("Hair", 2, "again", 0.5, 0.0, 0.5), ("Hair", 3, "go", 0.5, 0.0, 0.5)]
+    upper = frame.withColumn("review_text", F.when(F.col("review_text") == "No review text", F.col("review_text")).otherwise(F.upper("review_text")))
+    assert [tuple(row) for row in behaviour.complaint_words(upper, words=3).orderBy("rank").collect()] == got
+
+
+def test_products_with_the_same_reviewers(spark):
+    # A few very busy reviewers, groups smaller than their products, and products joined by broadcast.
+    rng = random.Random(3)
+    rows = [(f"u{i}", f"p{j:02}") for i in range(4) for j in range(60) if rng.random() < 0.8]
+    rows += [(f"v{i}", f"p{int(60 * rng.random() ** 3):02}") for i in range(80) for _ in range(4)]
+    rows += [(None, "p01"), (None, "p02"), ("u0", "rare"), ("u1", "rare")] + rows[:50]
+    frame = spark.createDataFrame(rows, "user_id string, parent_asin string")
+    people = defaultdict(set)
+    for user, product in rows:
+        if user:
+            people[product].add(user)
+    for needed in (1, 3, 6):
+        pairs = [(a, b, len(people[a] & people[b]), len(people[a]), len(people[b])) for a, b in combinations(sorted(people), 2)]
+        expected = [pair for pair in pairs if pair[2] >= needed]
+        for cell, hot in ((500, 1_000_000), (7, 20)):
+            got = together.products_reviewed_together(frame, needed, products_per_cell=cell, hot_threshold=hot)
+            assert sorted(map(tuple, got.collect())) == expected
+    # The busiest reviewers' pairs are not formed: far fewer rows than all pairs of every reviewer.
+    reviewed, _ = together.reviewed_products(frame, 3, 1_000_000)
+    formed = together.pairs_by_reviewer(reviewed.where("not holds_back"), 500).count()
+    assert formed < 0.6 * together.pairs_by_reviewer(reviewed, 500).count()
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [(plans.products_reviewed_together, behaviour_sql.PRODUCTS_REVIEWED_TOGETHER_SQL), (plans.reviewer_retention, behaviour_sql.REVIEWER_RETENTION_SQL)],
+)
+def test_reference_sql(spark, sf001, odd, job, sql):
+    for folder in (sf001, odd):
+        assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(duck_for(folder), sql), ordered=False)
