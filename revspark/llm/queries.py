@@ -12,7 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspark.llm import jaccard, language_model, nearest, packing, pii, quality, repeats, substrings, tokens, topk, vectors
+from revspark.llm import jaccard, language_model, nearest, packing, pii, quality, repeats, sequence_files, substrings, tokens, topk, vectors
+from revspark.plans.storage import new_table_path
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +114,10 @@ def bytes_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes each document keeps after strings of 400 bytes that occur twice go."""
     kept = repeats.remove_repeated_bytes(_documents(spark, data_dir))
     return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sequence_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as it lies in files of equal-length sequences, read back from these."""
+    out_dir = new_table_path(spark, "sequences")
+    files = sequence_files.write_sequences(_documents(spark, data_dir), _vocabulary("word_bpe_49k.json"), out_dir)
+    return sequence_files.read_documents(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
