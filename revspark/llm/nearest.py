@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from revspark.llm.vectors import search_shards
 
-SHARD_ROWS, BLOCK_QUERIES = 4096, 65_536
+# A graph is built again for each block of queries, which costs little beside searching for so many.
+SHARD_ROWS, BLOCK_QUERIES = 8192, 65_536
 DEGREE, MARGIN = 32, 1.2
 SPARE = 16  # further edges of a node, to points that pruning has cut off
-BUILD_BEAM, QUERY_BEAM = 40, 250
+BUILD_BEAM, QUERY_BEAM = 40, 140
 BATCH = 512
 
 
