@@ -40,10 +40,7 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every text and the bytes they decode to."""
-    docs = _documents(spark, data_dir)
-    ranks = _vocabulary("byte_bpe_50k.tiktoken")
-    encoded = docs.select("doc_id", tokens.encode_column(docs, F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", tokens.decode_column(encoded, F.col("ids"), ranks).alias("decoded"))
+    decoded = tokens.round_trip(_documents(spark, data_dir), _vocabulary("byte_bpe_50k.tiktoken"))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -35,6 +35,7 @@ _IRREGULAR = f"[{_SPACES}] |[{_SPACES}]{{100}}"
 
 SEGMENT_CHARS = 1 << 20
 SLICE_BYTES = 16 << 20
+ROUND_TRIP_BYTES = 2 << 20
 
 
 def segments(text: str) -> Iterator[str]:
@@ -78,10 +79,10 @@ class TextEncoder:
         tokens = pa.LargeListArray.from_arrays(offsets, self._tokens.take(lists.flatten()))
         return pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
-    def encode_batch(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text, in order; a null text has none."""
+    def encode_batch(self, texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[np.ndarray]:
+        """The ids of each text, in order; a null text has none. Larger slices are faster and take more memory."""
         texts = pc.fill_null(texts, "").cast(pa.large_string())
-        part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // SLICE_BYTES
+        part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // slice_bytes
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
         for start, stop in zip(edges, edges[1:], strict=False):
             yield from self._encode_slice(texts.slice(start, stop - start))
@@ -180,3 +181,36 @@ def decode_column(frame: DataFrame, ids: Column, rank_file: str) -> Column:
             yield encoder.decode_batch(lists)
 
     return decode(ids)
+
+
+def round_trip(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Token ids of every text and the bytes they decode to: the id column, ``ids`` (array<int>) and ``decoded``.
+
+    Both come from one pass that hands on a few texts at a time, so a task's memory depends
+    on its longest text and not on its number of rows. A null text counts as empty; null
+    and repeated ids are kept row by row, no rows give none, and other columns are not read.
+    """
+    ranks = shared_file(docs, rank_file)
+    schema = pa.schema([(id_col, pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.binary())])
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = rank_file_encoder(ranks.value)
+
+        def encoded(doc_ids: pa.Array, found: list[np.ndarray]) -> pa.RecordBatch:
+            offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).astype(np.int32)))
+            return pa.record_batch([doc_ids, lists, encoder.decode_batch(lists)], schema=schema)
+
+        for batch in batches:
+            start, found, size = 0, [], 0
+            for ids in encoder.encode_batch(batch.column(1), ROUND_TRIP_BYTES):
+                found.append(ids)
+                size += 4 * len(ids)
+                if size >= ROUND_TRIP_BYTES:
+                    yield encoded(batch.column(0).slice(start, len(found)), found)
+                    start, found, size = start + len(found), [], 0
+            if found:
+                yield encoded(batch.column(0).slice(start), found)
+
+    rows = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col))
+    return rows.mapInArrow(apply, f"`{id_col}` long, ids array<int>, decoded binary")

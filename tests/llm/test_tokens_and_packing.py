@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from revspark.llm.packing import best_fit_decreasing, pack_documents
-from revspark.llm.tokens import decode_column, encode_column, rank_file_encoder
+from revspark.llm.tokens import decode_column, encode_column, rank_file_encoder, round_trip
 from tests.llm.corpus import SCHEMA, made_up_rows
 
 
@@ -33,6 +33,18 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, folder):
         assert bytes(row.back) == (row.text or "").encode()
 
 
+def test_round_trip_in_one_pass(spark, folder):
+    path = os.path.join(folder, "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        library: tiktoken.Encoding = rank_file_encoder(file.read()).encoding
+    rows = made_up_rows() + [(5000, "long text " * 300_000, None, 0), (5001, "after it", None, 0)]  # longer than a slice
+    got = round_trip(spark.createDataFrame(rows, SCHEMA).coalesce(1), path).collect()
+    assert [row.doc_id for row in got] == [row[0] for row in rows]
+    for row, (_, text, *_) in zip(got, rows, strict=True):
+        assert row.ids == library.encode_ordinary(text or "") and bytes(row.decoded) == (text or "").encode()
+    assert round_trip(spark.createDataFrame([], SCHEMA), path).count() == 0
+
+
 def test_random_white_space_is_split_like_the_library(folder):
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         encoder = rank_file_encoder(file.read())
