@@ -1,8 +1,10 @@
 """Reviewer, product and store signals on small cases worked out by hand."""
 
+import math
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revspark.functions.columns import rounded_mean
 from revspark.functions.product_json import is_complete_json_object
-from revspark.operators import behaviour, together
+from revspark.operators import behaviour, limits, together
 from revspark.plans import analytics, behaviour_sql
 from revspark.plans import behaviour as plans
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
@@ -125,6 +127,44 @@ def test_products_with_the_same_reviewers(spark):
     assert formed < 0.6 * together.pairs_by_reviewer(reviewed, 500).count()
 
 
+def test_ratings_that_turn(spark):
+    rng = random.Random(9)
+    start = datetime(2022, 3, 1, 12)
+    rows = [(f"p{p}", start + timedelta(days=rng.randrange(40)), float(rng.randint(1, 5))) for p in range(30) for _ in range(30)]
+    rows += [("worse", start + timedelta(days=d, hours=h), 5.0 if d < 4 else 2.5) for d in range(8) for h in range(4)]
+    rows += [("even", start + timedelta(days=d), 3.0) for d in range(40)] + [("worse", None, 1.0)]
+    products = defaultdict(list)
+    for product, at, rating in rows:
+        if at:
+            products[product].append((at.replace(hour=0), rating))
+
+    def spread(ratings):
+        return sum((r - Fraction(sum(ratings)) / len(ratings)) ** 2 for r in map(Fraction, ratings))
+
+    expected = []
+    for product, reviews in products.items():
+        splits = []
+        for day in sorted({at for at, _ in reviews}):
+            sides = [r for at, r in reviews if at < day], [r for at, r in reviews if at >= day]
+            if min(map(len, sides)) >= 10:
+                splits.append((spread(sides[0]) + spread(sides[1]), day, len(sides[0]), len(sides[1]), *(sum(s) / len(s) for s in sides)))
+        if splits and abs(min(splits)[4] - min(splits)[5]) >= 1:
+            expected.append((product, *min(splits)[1:]))
+    got = behaviour.product_rating_turns(spark.createDataFrame(rows, "parent_asin string, review_timestamp timestamp, rating double"))
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert ("worse", datetime(2022, 3, 5), 16, 16, 5.0, 2.5) in expected
+
+
+@pytest.mark.parametrize("values", [range(5000), [0] * 900 + [7] * 80 + list(range(100, 120)), [3], [], [1.5, -2.0, 1.5, 8.25] * 50])
+def test_exact_quantiles_are_selected_in_parallel(spark, values):
+    values = list(values)
+    random.Random(2).shuffle(values)
+    frame = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "x double")
+    for share in (0.01, 0.5, 0.99, 1.0):
+        expected = sorted(values)[max(1, math.ceil(Fraction(str(share)) * len(values))) - 1] if values else None
+        assert limits.quantile_limit(frame, "x", "limit", exact=True, q=share, accuracy=50).first().limit == expected
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [(plans.products_reviewed_together, behaviour_sql.PRODUCTS_REVIEWED_TOGETHER_SQL), (plans.reviewer_retention, behaviour_sql.REVIEWER_RETENTION_SQL)],
