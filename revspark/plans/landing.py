@@ -10,11 +10,12 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revspark.operators.landing import review_line_outcomes, review_records
 from revspark.plans import inputs
 from revspark.plans.jobs import run_analytics_reports
-from revspark.schemas import PRODUCT_LINE_SCHEMA
+from revspark.schemas import CATEGORY_FILE_SCHEMA, PRODUCT_LINE_SCHEMA
 from revspark.sources.readers import read_product_lines
 from revspark.sources.writers import write_table
 
@@ -42,7 +43,8 @@ def land_category_files(spark: SparkSession, category_files: DataFrame, files_ro
     reviews = review_records(listed_lines(spark, category_files, "review_file", files_root))
     write_table(reviews, inputs.table_path(out_dir, "reviews"))
     write_table(listed_lines(spark, category_files, "meta_file", files_root), inputs.table_path(out_dir, "product_lines"))
-    write_table(category_files, inputs.table_path(out_dir, "category_files"))
+    typed = [F.col(field.name).cast(field.dataType) for field in CATEGORY_FILE_SCHEMA]  # a manifest may be plain text
+    write_table(category_files.select(typed), inputs.table_path(out_dir, "category_files"))
     return inputs.reviews(spark, out_dir)
 
 

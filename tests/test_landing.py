@@ -49,8 +49,9 @@ def files(spark, tmp_path_factory):
         for category, lines in content.items():
             with gzip.open(root / f"{kind}_{category}.jsonl.gz", "wt", encoding="utf-8", newline="") as file:
                 file.writelines(text + "\n" for text in lines)
-    manifest = [(c, f"reviews_{c}.jsonl.gz", f"meta_{c}.jsonl.gz", f"Category {c}", None) for c in "AB"]
-    return spark.createDataFrame(manifest, CATEGORY_FILE_SCHEMA), str(root)
+    rows = [f"{c},reviews_{c}.jsonl.gz,meta_{c}.jsonl.gz,Category {c},2023-09-04 01:41:42" for c in "AB"]
+    (root / "files.csv").write_text("\n".join([",".join(CATEGORY_FILE_SCHEMA.names), *rows]))
+    return spark.read.csv(str(root / "files.csv"), header=True), str(root)
 
 
 def test_files_land_as_the_tables_that_other_jobs_read(spark, files, tmp_path):
@@ -68,6 +69,7 @@ def test_files_land_as_the_tables_that_other_jobs_read(spark, files, tmp_path):
     wrong = by_user["u3"]
     assert (wrong["helpful_vote"], wrong["timestamp"], wrong["verified_purchase"], wrong["rating"]) == (None, None, None, 4.0)
     assert inputs.product_lines(spark, str(tmp_path / "data")).count() == 3
+    assert inputs.category_files(spark, str(tmp_path / "data")).first().released_at.year == 2023
     # The records themselves name no category; the manifest does.
     assert audits.combine_category_reviews(spark, str(tmp_path / "data")).count() == 14
 
