@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revspark.llm.nearest import nearest_rows
-from revspark.llm.topk import highest_products
+from revspark.llm.topk import SortedLists, best_products, highest_products
 from revspark.llm.vectors import usable
 
 
@@ -36,6 +36,23 @@ def test_highest_products_equal_brute_force_with_ties(spark, rows):
         assert found == [(i, -s) for s, i in scored[:5]]
 
 
+def test_skewed_scores_need_little_reading():
+    """Where two components decide the scores, a small part of the lists settles the best rows."""
+    rng = np.random.default_rng(6)
+    rows = np.floor(rng.pareto(1.5, (6000, 8)) * [400, 300, 1, 1, 1, 1, 1, 0] * rng.choice([-1, 1], (6000, 8)))
+    rows[:40] = rows[40:80]  # ties
+    ids = rng.permutation(6000)
+    lists = SortedLists(rows)
+    for at in range(0, 600, 7):
+        left, depth = lists.contenders(rows[at], np.array([at]), 5)
+        assert depth <= 6000 / 16 and at not in left
+        expected = sorted((-float(row @ rows[at]), i) for row, i in zip(rows, ids, strict=True) if i != ids[at])[:5]
+        _, found, scores = best_products(ids, rows, ids[[at]], rows[[at]], 5)
+        assert list(zip(-scores, found, strict=True)) == expected
+    sizes = [len(lists.contenders(row, np.zeros(0, int), 5)[0]) for row in rows[:600]]
+    assert np.median(sizes) < 600
+
+
 def test_nearest_rows_reach_the_promised_recall(spark, rows):
     table = spark.createDataFrame(rows, "id long, vector array<double>")
     got = results(nearest_rows(table, table.where("id % 15 = 0"), k=10, shard_rows=500))
