@@ -136,7 +136,7 @@ def score_texts(
 
     def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
         counts = _Counts(documents, answers)
-        mix = np.array(answers["weights"][0].as_py()).reshape(BUCKETS, 3)[counts.bucket]
+        mix = np.array(answers["weights"].drop_null()[0].as_py()).reshape(BUCKETS, 3)[counts.bucket]
         equal = 1 / (counts.distinct + 1)
         seen_before = np.maximum(counts.before, 1)
         chance = mix[:, 0] * counts.pair / seen_before + mix[:, 1] * counts.token / max(counts.total, 1) + mix[:, 2] * equal
@@ -155,4 +155,6 @@ def score_texts(
         ]
         return pa.table(columns, names=[c.split()[0] for c in _SCORES.split(", ")])
 
-    return with_answers(chunks, answers.crossJoin(F.broadcast(learned)), score, _SCORES)
+    # The answer of the first range brings each chunk the weights.
+    weighted = answers.crossJoin(F.broadcast(learned)).withColumn("weights", F.when(F.array_contains("source", 0), F.col("weights")))
+    return with_answers(chunks, weighted, score, _SCORES)

@@ -55,7 +55,8 @@ def _contexts(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]
         ends = [_string_hashes(runs, starts, length) for starts in (first, last)]
         shape = ((place - first) << 32 | (last - first)).astype(np.uint64)
         middle = combine(runs[place], shape)
-        yield first + at, last + at, runs[place], combine(combine(ends[0], ends[1]), middle)
+        # Anchors are small hashes; hashed again, they spread evenly over the ranges.
+        yield first + at, last + at, combine(runs[place], runs[place]), combine(combine(ends[0], ends[1]), middle)
 
 
 def _string_hashes(runs: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -136,7 +137,6 @@ def remove_repeated_bytes(
     """
     inner = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     chunks = gather_chunks(inner, "id", "text", chunk_bytes)
-    count = chunks.count
 
     def contexts(documents: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         chunk = _Chunk(documents, length)
@@ -148,7 +148,7 @@ def remove_repeated_bytes(
 
     def cut(documents: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = _Chunk(documents, length)
-        of_contexts = np.array(answers["range"]) < count
+        of_contexts = np.array(answers["of_contexts"])
         known = chunk.known(answers.filter(pa.array(of_contexts)))
         hashes, text, start = chunk.strings(known)
         distinct, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -174,5 +174,5 @@ def remove_repeated_bytes(
 
     about_contexts = ask(chunks, contexts, _compare_contexts, value_type="<u8")
     about_strings = ask(chunks, open_strings, _seen_elsewhere, known=about_contexts)
-    answers = about_contexts.union(about_strings.withColumn("range", F.col("range") + count))
+    answers = about_contexts.withColumn("of_contexts", F.lit(True)).union(about_strings.withColumn("of_contexts", F.lit(False)))
     return with_answers(chunks, answers, cut, _RESULT)
