@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from revspark.operators.joins import HOT_THRESHOLD, hot_keys, join_splitting_hot_keys
 from revspark.operators.together import products_reviewed_together
 
+# Each review brings forward some fifty candidates; a task sums up about this many.
+CANDIDATES_PER_TASK = 1_000_000
+
 
 def followers(reviewed: DataFrame, per_product: int, hot_threshold: int) -> DataFrame:
     """For each product the ``per_product`` others that most of its reviewers also have, with their share ``chance``."""
@@ -23,14 +26,20 @@ def followers(reviewed: DataFrame, per_product: int, hot_threshold: int) -> Data
     return one.union(other).withColumn("place", F.row_number().over(likeliest)).where(F.col("place") <= per_product).drop("place")
 
 
-def recommend_products(known: DataFrame, n: int = 10, per_product: int = 50, hot_threshold: int = HOT_THRESHOLD) -> DataFrame:
+def recommend_products(
+    known: DataFrame,
+    n: int = 10,
+    per_product: int = 50,
+    hot_threshold: int = HOT_THRESHOLD,
+    candidates_per_task: int = CANDIDATES_PER_TASK,
+) -> DataFrame:
     """The ``n`` best products new to each reviewer of ``known``, by ``rank``; fewer only if fewer exist.
 
     Rows without a reviewer don't count, repeated ones once. Needs a checkpoint folder.
     """
     reviewed = known.where(F.col("user_id").isNotNull()).select("user_id", "parent_asin").distinct().checkpoint()
     people = reviewed.groupBy("user_id").agg(F.count(F.lit(1)).alias("products")).checkpoint()
-    total, most = people.agg(F.count(F.lit(1)), F.max("products")).first()
+    total, most, rows = people.agg(F.count(F.lit(1)), F.max("products"), F.sum("products")).first()
     popular = reviewed.groupBy("parent_asin").agg((F.count(F.lit(1)) / F.lit(max(total, 1))).alias("popularity")).checkpoint()
 
     # Among the first n + m popular products, someone who has m products finds n new ones.
@@ -50,6 +59,9 @@ def recommend_products(known: DataFrame, n: int = 10, per_product: int = 50, hot
         .union(liked_by_all.select("user_id", "parent_asin", F.lit(0.0), "popularity", F.lit(False)))
         .union(reviewed.select("user_id", "parent_asin", F.lit(0.0), F.lit(0.0), F.lit(True)))
     )
+    # Dealt out before any sum: a popular product has a row for each of its reviewers and suggestions.
+    tasks = ((rows or 0) * (per_product + 2) + total * n) // candidates_per_task + 1
+    candidates = candidates.repartition(tasks, "user_id", "parent_asin")
     # Rounded, so that the order of a sum does not decide between equal products.
     score = F.round(F.sum("chance") + F.max("popularity"), 12)
     scored = candidates.groupBy("user_id", "parent_asin").agg(score.alias("score"), F.bool_or("had").alias("had")).where(~F.col("had"))
