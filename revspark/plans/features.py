@@ -23,6 +23,9 @@ from revspark.plans.storage import built_table
 from revspark.schemas import REVIEW_KEY
 from revspark.sources.writers import write_table
 
+# Reviews of one product, texts included, that a task of the feature table build sorts at a time.
+REVIEWS_PER_PIECE = 250_000
+
 
 def helpful_vote_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.helpful_vote_limit(inputs.reviews(spark, data_dir))
@@ -69,9 +72,9 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     def build(path: str) -> None:
         vote_limit = fitted_limits(spark, data_dir).select("helpful_vote_limit")
         reviews = inputs.reviews(spark, data_dir)
-        review_side = FT.review_features(reviews, vote_limit)
-        hot = joins.hot_keys(reviews, "parent_asin")
-        write_table(FT.feature_rows(review_side, product_feature_table(spark, data_dir), hot), path)
+        pieces = joins.key_pieces(reviews, "parent_asin", REVIEWS_PER_PIECE)
+        review_side = FT.review_features(reviews, vote_limit, pieces)
+        write_table(FT.feature_rows(review_side, product_feature_table(spark, data_dir), pieces), path)
 
     return built_table(spark, "features", inputs_key(data_dir), build)
 
