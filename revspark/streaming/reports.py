@@ -36,10 +36,14 @@ class StreamingReport:
     holds, per review period and group, the review count and the sums of
     rating and helpful votes. ``finish`` turns the groups' totals
     (``review_count``, ``rating_sum``, ``helpful_votes``) into the report.
+
+    Partial sums per product hold no product columns: with ``products_last`` the products
+    join the totals, so that no title is stored or moved for every product and period.
     """
 
     keys: tuple[str, ...]
     finish: Callable[[DataFrame], DataFrame]
+    products_last: bool = False
 
 
 def _partials(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -83,7 +87,7 @@ def _finish_rating_distribution(totals: DataFrame) -> DataFrame:
 
 
 # The reports kept current by a stream, by name.
-TOP_PRODUCTS = StreamingReport(("parent_asin", "product_title", "store"), _finish_top_products)
+TOP_PRODUCTS = StreamingReport(("parent_asin",), _finish_top_products, products_last=True)
 STORE_TOTALS = StreamingReport(("store",), _finish_store_totals)
 RATING_DISTRIBUTION = StreamingReport(("rating",), _finish_rating_distribution)
 
@@ -113,7 +117,7 @@ def start_report_stream(
 
     def partials_of(table: DataFrame) -> DataFrame:
         rows = ingest.clean_reviews_of(table, with_period=True)
-        return _partials(rows.join(products, "parent_asin", "inner"), report.keys)
+        return _partials(rows if report.products_last else rows.join(products, "parent_asin", "inner"), report.keys)
 
     schema = partials_of(ingest.review_table(spark, table_path, [])).schema
     if not ingest.exists(spark, partials_path):
@@ -126,7 +130,8 @@ def start_report_stream(
                 "review_period"
             ).parquet(partials_path)
         partials = spark.read.schema(schema).parquet(partials_path)
-        out = report.finish(_totals(partials, report.keys))
+        totals = _totals(partials, report.keys)
+        out = report.finish(totals.join(products, "parent_asin", "inner") if report.products_last else totals)
         out.write.mode("overwrite").parquet(f"{report_root}/batch={batch_id}")
 
     return ingest.start_review_stream(

@@ -6,7 +6,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from revspark.operators import cleaning
+from revspark.operators.reports import top_products
 from revspark.plans import inputs
+from revspark.plans.analytics import analytics_rows
 from revspark.plans.storage import checkpoint_root
 from revspark.streaming import ingest
 from revspark.streaming import reports as SR
@@ -76,3 +78,16 @@ def test_a_merge_stopped_half_way_and_replayed_loses_and_doubles_nothing(spark,
     rewrite_keyed_table(spark, table, f"{table}-new", cleaning.review_survivor_order())
     assert sorted(rows_of_spark(ingest.clean_review_table(spark, f"{table}-new")), key=repr) == want
     assert spark.read.parquet(f"{table}-new").count() == len(want) < spark.read.parquet(table).count()
+
+
+def test_product_report_keeps_partial_sums_without_product_columns(spark, odd):
+    reviews, products = inputs.reviews(spark, odd), cleaning.product_dimension(inputs.product_lines(spark, odd))
+    work = _work(spark)
+    _land(reviews, f"{work}/landing", 2)
+    SR.start_report_stream(
+        spark, f"{work}/landing", products, f"{work}/table", f"{work}/report", f"{work}/ckpt", SR.TOP_PRODUCTS
+    ).awaitTermination()
+    stored = spark.read.parquet(f"{work}/report/partials").columns
+    assert sorted(stored) == ["helpful_votes", "parent_asin", "rating_sum", "review_count", "review_period"]
+    want = top_products(analytics_rows(reviews, inputs.product_lines(spark, odd)))
+    assert sorted(rows_of_spark(SR.latest_report(spark, f"{work}/report"))) == sorted(rows_of_spark(want))
