@@ -133,6 +133,16 @@ def clean_reviews_of(table: DataFrame, with_period: bool = False) -> DataFrame:
     )
 
 
+def files_per_batch(spark: SparkSession, landing_dir: str, least: int = 2, batches: int = 6) -> int:
+    """How many files a batch should take to bring a fair share of all that has landed.
+
+    Each batch refreshes the review periods that it touches as a whole. If batches stayed
+    small while files pile up, the same periods would be refreshed ever more often, and the
+    work would grow with the square of the reviews."""
+    landed = len(spark.read.schema(REVIEW_SCHEMA).parquet(landing_dir).inputFiles())
+    return max(least, -(-landed // batches))
+
+
 def start_review_stream(
     spark: SparkSession,
     landing_dir: str,

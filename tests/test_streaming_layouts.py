@@ -10,6 +10,7 @@ from revspark.operators.reports import top_products
 from revspark.plans import inputs
 from revspark.plans.analytics import analytics_rows
 from revspark.plans.storage import checkpoint_root
+from revspark.schemas import REVIEW_SCHEMA
 from revspark.streaming import ingest
 from revspark.streaming import reports as SR
 from revspark.streaming.merge import rewrite_keyed_table
@@ -91,3 +92,11 @@ def test_product_report_keeps_partial_sums_without_product_columns(spark, odd):
     assert sorted(stored) == ["helpful_votes", "parent_asin", "rating_sum", "review_count", "review_period"]
     want = top_products(analytics_rows(reviews, inputs.product_lines(spark, odd)))
     assert sorted(rows_of_spark(SR.latest_report(spark, f"{work}/report"))) == sorted(rows_of_spark(want))
+
+
+def test_batches_grow_with_the_files_that_landed(spark, tmp_path):
+    rows = spark.createDataFrame([], REVIEW_SCHEMA)
+    for files, expected in ((3, 2), (17, 4)):
+        for _ in range(files):
+            rows.union(spark.createDataFrame([(None,) * len(REVIEW_SCHEMA)], REVIEW_SCHEMA)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        assert ingest.files_per_batch(spark, f"{tmp_path}/landing") == expected
