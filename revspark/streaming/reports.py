@@ -62,6 +62,11 @@ def _totals(partials: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
+def with_products(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Join the products by a shuffle: a broadcast would collect them on the driver again for every batch."""
+    return rows.join(products.hint("merge"), "parent_asin", "inner")
+
+
 def _finish_top_products(totals: DataFrame, min_reviews: int = 50, n: int = 20) -> DataFrame:
     out = totals.where(F.col("review_count") >= min_reviews).select(
         "parent_asin",
@@ -117,7 +122,7 @@ def start_report_stream(
 
     def partials_of(table: DataFrame) -> DataFrame:
         rows = ingest.clean_reviews_of(table, with_period=True)
-        return _partials(rows if report.products_last else rows.join(products, "parent_asin", "inner"), report.keys)
+        return _partials(rows if report.products_last else with_products(rows, products), report.keys)
 
     schema = partials_of(ingest.review_table(spark, table_path, [])).schema
     if not ingest.exists(spark, partials_path):
@@ -131,7 +136,7 @@ def start_report_stream(
             ).parquet(partials_path)
         partials = spark.read.schema(schema).parquet(partials_path)
         totals = _totals(partials, report.keys)
-        out = report.finish(totals.join(products, "parent_asin", "inner") if report.products_last else totals)
+        out = report.finish(with_products(totals, products) if report.products_last else totals)
         out.write.mode("overwrite").parquet(f"{report_root}/batch={batch_id}")
 
     return ingest.start_review_stream(

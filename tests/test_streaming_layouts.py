@@ -94,6 +94,16 @@ def test_product_report_keeps_partial_sums_without_product_columns(spark, odd):
     assert sorted(rows_of_spark(SR.latest_report(spark, f"{work}/report"))) == sorted(rows_of_spark(want))
 
 
+def test_batches_join_products_without_collecting_them_on_the_driver(spark, odd):
+    reviews = cleaning.clean_reviews(inputs.reviews(spark, odd))
+    products = cleaning.product_dimension(inputs.product_lines(spark, odd))
+    joined = SR.with_products(reviews, products)
+    want = reviews.join(products, "parent_asin")
+    assert sorted(rows_of_spark(joined), key=repr) == sorted(rows_of_spark(want), key=repr)
+    assert "BroadcastExchange" in want._jdf.queryExecution().toString()  # small enough to be broadcast
+    assert "BroadcastExchange" not in joined._jdf.queryExecution().toString()
+
+
 def test_batches_grow_with_the_files_that_landed(spark, tmp_path):
     rows = spark.createDataFrame([], REVIEW_SCHEMA)
     for files, expected in ((3, 2), (17, 4)):
